@@ -1,0 +1,20 @@
+"""Join helpers: broadcast a side only when its size is checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default row bound for dimension tables sent whole to every task.
+DIMENSION_ROWS = 1_000_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = DIMENSION_ROWS) -> DataFrame:
+    """Hint a broadcast join for `df` only if it has at most `max_rows` rows.
+
+    The count is an action on the (small, dimension-sized) side. Beyond the
+    bound the side is returned unhinted, so Spark plans a shuffle join and
+    adaptive execution can still split skewed partitions of the large side.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
