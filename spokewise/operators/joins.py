@@ -12,9 +12,11 @@ DIMENSION_ROWS = 1_000_000
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DIMENSION_ROWS) -> DataFrame:
     """Hint a broadcast join for `df` only if it has at most `max_rows` rows.
 
-    The count is an action on the (small, dimension-sized) side. Beyond the
+    The count is an action on the (small, dimension-sized) side, which is
+    persisted so the join reuses what the count computed. Beyond the
     bound the side is returned unhinted, so Spark plans a shuffle join and
     adaptive execution can still split skewed partitions of the large side.
     """
+    df = df.persist()
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
