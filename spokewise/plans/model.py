@@ -53,7 +53,7 @@ FIRST_PROBE_ROUNDS = 16
 # Search space of the tuning trials.
 TUNE_TRIALS = 10
 TUNE_PARALLELISM = 3
-TUNE_MAX_ROUNDS = 100
+TUNE_MAX_ROUNDS = 40
 LEARN_RATE_RANGE = (0.01, 0.2)
 DEPTH_RANGE = (3, 8)
 
@@ -126,11 +126,16 @@ def duration_pipeline(learn_rate: float, max_depth: int, max_rounds: int, seed:
     return Pipeline(stages=[*indexers, onehot, imputer, assembler, gbt])
 
 
-def _training_losses(model: PipelineModel, data: DataFrame) -> list[float]:
+def _staged_losses(model: PipelineModel, data: DataFrame, loss: str) -> list[float]:
+    """Mean loss on `data` after each boosting round (absolute loss gives the MAE)."""
     prepared = data
     for stage in model.stages[:-1]:
         prepared = stage.transform(prepared)
-    return list(model.stages[-1].evaluateEachIteration(prepared, "squared"))
+    return list(model.stages[-1].evaluateEachIteration(prepared, loss))
+
+
+def _training_losses(model: PipelineModel, data: DataFrame) -> list[float]:
+    return _staged_losses(model, data, "squared")
 
 
 def early_stop_rounds(losses: list[float], min_rel_progress: float = MIN_REL_PROGRESS) -> int | None:
@@ -307,19 +312,22 @@ def tune(sample: DataFrame, trials: int = TUNE_TRIALS, parallelism: int = TUNE_P
     spark = sample.sparkSession
     bucket = F.conv(F.substring(F.md5(F.col("ride_id")), 1, 4), 16, 10).cast("int") / F.lit(65536.0)
     marked = sample.withColumn("_held", bucket < F.lit(holdout)).persist()
-    fit_rows = marked.where(~F.col("_held")).drop("_held", "ride_id")
-    held = marked.where(F.col("_held")).drop("_held", "ride_id")
+    fit_rows = _prepared(model_input(marked.where(~F.col("_held")))).persist()
+    held = _prepared(model_input(marked.where(F.col("_held"))))
     settings = trial_settings(trials)
 
     def run(setting):
+        # One fit per trial: the training-loss curve picks the early-stop round,
+        # and the held-out absolute-error curve gives that round's MAE.
         lr, depth = setting
-        m = fit_model(fit_rows, lr, depth, max_rounds)
-        scored = predict(m, held)
-        return scored.agg(F.avg(F.abs(F.col("predicted_log_duration") - F.col(LABEL)))).first()[0]
+        m = duration_pipeline(lr, depth, max_rounds).fit(fit_rows)
+        keep = early_stop_rounds(_training_losses(m, fit_rows)) or max_rounds
+        return _staged_losses(m, held, "absolute")[keep - 1]
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         maes = list(pool.map(run, settings))
     marked.unpersist()
+    fit_rows.unpersist()
     rows = [(i + 1, float(lr), int(d), float(m)) for i, ((lr, d), m) in enumerate(zip(settings, maes))]
     best = min(rows, key=lambda r: (r[3], r[0]))[0]
     schema = T.StructType([T.StructField("trial_id", T.LongType()), T.StructField("learn_rate", T.DoubleType()),
