@@ -131,8 +131,13 @@ def trips(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------------ stations
 
-# The station table on disk: one partition, so an upsert rewrites it whole.
-STATION_STORE_SCHEMA = T.StructType(STATION_TABLE_SCHEMA.fields + [T.StructField("_part", T.StringType())])
+# The station table on disk: the four station columns plus the position of
+# the applied entry in feed order, so re-applying an older snapshot (or the
+# same one twice) never overrides a newer entry. One partition.
+STATION_STORE_SCHEMA = T.StructType(STATION_TABLE_SCHEMA.fields + [
+    T.StructField("applied_at", T.TimestampNTZType()), T.StructField("snapshot_id", T.LongType()),
+    T.StructField("pos", T.IntegerType()), T.StructField("_part", T.StringType())])
+STATION_ORDER = ["applied_at", "snapshot_id", "pos"]
 
 
 def station_quarantine(feed: DataFrame) -> DataFrame:
@@ -142,23 +147,25 @@ def station_quarantine(feed: DataFrame) -> DataFrame:
         "reason", F.lit("null coordinate"))
 
 
-def station_dimension(feed: DataFrame) -> DataFrame:
+def station_dimension(feed: DataFrame, keep_order: bool = False) -> DataFrame:
     """One row per short_name ever applied, from its latest applied entry.
 
     Snapshots apply in last_updated order, a later list entry winning within a
     snapshot; entries with an empty key are ignored and those with a null
-    coordinate quarantined. Values are kept exactly as given.
+    coordinate quarantined. Values are kept exactly as given. With
+    `keep_order`, the entry's feed position columns are kept as well.
     """
-    e = named_entries(feed).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    return latest_per_key(e, ["short_name"], ["last_updated", "snapshot_id", "pos"],
-                          ["name", "lat", "lon"])
+    e = (named_entries(feed).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+         .withColumnRenamed("last_updated", "applied_at"))
+    cols = ["name", "lat", "lon"] + (STATION_ORDER if keep_order else [])
+    return latest_per_key(e, ["short_name"], STATION_ORDER, cols)
 
 
 def load_stations(spark: SparkSession, feed: DataFrame, table_path: str) -> list[str]:
     """Upsert the feed's stations into the station table; stations are never deleted."""
-    src = station_dimension(feed).withColumn("_part", F.lit("all"))
+    src = station_dimension(feed, keep_order=True).withColumn("_part", F.lit("all"))
     return tables.upsert(spark, table_path, STATION_STORE_SCHEMA, src, ["short_name"],
-                         [F.col("_incoming")], "_part")
+                         [F.col(c) for c in STATION_ORDER], "_part")
 
 
 def stations(spark: SparkSession, root: str) -> DataFrame:
