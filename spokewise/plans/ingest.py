@@ -116,6 +116,35 @@ def published_archives(rows: DataFrame, first: str, last: str) -> DataFrame:
             .where((m >= first) & (m <= last)))
 
 
+# The trip table's contents in plain SQL over the raw `trip_rows` table: the
+# same rules as `current_trips` (primary system, both station ids, required
+# values present; latest archive month, then latest end, then greatest entry,
+# then the row values themselves). Used as a cross-check of the Spark plan.
+CURRENT_TRIPS_SQL = """
+WITH good AS (
+  SELECT ride_id, rideable_type, started_at, ended_at, start_station_id, end_station_id,
+         member_casual, archive AS source_archive, entry AS source_entry,
+         CASE WHEN regexp_extract(archive, '^([0-9]{6})', 1) = '' THEN NULL
+              ELSE substr(archive, 1, 4) || '-' || substr(archive, 5, 2) END AS archive_month
+  FROM trip_rows
+  WHERE NOT starts_with(lower(entry), 'jc-')
+    AND coalesce(start_station_id, '') <> '' AND coalesce(end_station_id, '') <> ''
+    AND ride_id IS NOT NULL AND rideable_type IS NOT NULL AND started_at IS NOT NULL
+    AND ended_at IS NOT NULL AND member_casual IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY ride_id
+    ORDER BY archive_month DESC NULLS LAST, ended_at DESC, source_entry DESC,
+             rideable_type DESC, started_at DESC, ended_at DESC, start_station_id DESC,
+             end_station_id DESC, member_casual DESC, source_archive DESC, source_entry DESC) AS rn
+  FROM good
+)
+SELECT ride_id, rideable_type, started_at, ended_at, start_station_id, end_station_id,
+       member_casual, strftime(started_at, '%Y-%m') AS month_label
+FROM ranked WHERE rn = 1
+"""
+
+
 def ingest_trips(spark: SparkSession, root: str) -> DataFrame:
     """Load every archive month into a fresh trip table and return its rows."""
     path = scratch_path(spark, "trips")

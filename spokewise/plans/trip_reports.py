@@ -260,3 +260,59 @@ def idle_stations(spark: SparkSession, root: str, since: dt.date = dt.date(2026,
         F.max("started_at").alias("last_departure"))
     idle = cur.join(used, "short_name", "left_anti")
     return idle.join(last_dep, "short_name", "left").select("short_name", "name", "last_departure")
+
+
+# Reference SQL of the reports above, over the raw tables registered as views
+# under their names. Each starts from the trip table's contents.
+_TRIPS_CTE = "WITH trips AS (" + ingest.CURRENT_TRIPS_SQL + ")\n"
+
+HOURLY_STATION_DEPARTURES_SQL = _TRIPS_CTE + """
+SELECT start_station_id, date_trunc('hour', started_at) AS start_hour, count(*) AS departures,
+       count(*) FILTER (WHERE member_casual = 'member') AS member_departures,
+       count(*) FILTER (WHERE rideable_type = 'electric_bike') AS ebike_departures
+FROM trips GROUP BY ALL
+"""
+
+DAILY_STATION_FLOW_SQL = _TRIPS_CTE + """
+, ends AS (
+  SELECT start_station_id AS station_id, CAST(started_at AS DATE) AS date, 1 AS dep, 0 AS arr FROM trips
+  UNION ALL
+  SELECT end_station_id, CAST(ended_at AS DATE), 0, 1 FROM trips
+)
+SELECT station_id, date, sum(dep) AS departures, sum(arr) AS arrivals, sum(arr) - sum(dep) AS net_flow
+FROM ends GROUP BY ALL
+"""
+
+TOP_OD_PAIRS_SQL = _TRIPS_CTE + """
+SELECT row_number() OVER (ORDER BY rides DESC, start_station_id, end_station_id) AS rank,
+       start_station_id, end_station_id, rides
+FROM (SELECT start_station_id, end_station_id, count(*) AS rides FROM trips GROUP BY ALL)
+QUALIFY rank <= 100
+"""
+
+MONTHLY_RIDERSHIP_SUMMARY_SQL = _TRIPS_CTE + """
+SELECT month_label, count(*) AS rides,
+       count(*) FILTER (WHERE member_casual = 'member') AS member_rides,
+       count(*) FILTER (WHERE rideable_type = 'electric_bike') AS ebike_rides,
+       count(*) FILTER (WHERE start_station_id = end_station_id) AS round_trips,
+       quantile_cont(epoch_us(ended_at) - epoch_us(started_at), 0.5) / 60e6 AS median_minutes
+FROM trips GROUP BY ALL
+"""
+
+OD_MEDIAN_DURATION_SQL = _TRIPS_CTE + """
+, d AS (SELECT start_station_id, end_station_id,
+               (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS secs
+        FROM trips WHERE ended_at > started_at)
+SELECT start_station_id, end_station_id, count(*) AS rides, quantile_cont(secs, 0.5) AS median_seconds,
+       min(secs) AS min_seconds, max(secs) AS max_seconds
+FROM d GROUP BY ALL
+"""
+
+NEGATIVE_DURATION_REPORT_SQL = _TRIPS_CTE + """
+SELECT month_label, count(*) AS rides,
+       count(*) FILTER (WHERE ended_at < started_at) AS negative,
+       count(*) FILTER (WHERE ended_at = started_at) AS zero,
+       count(*) FILTER (WHERE (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 > 86400) AS over_24h,
+       round(100.0 * count(*) FILTER (WHERE ended_at < started_at) / count(*), 4) AS negative_pct
+FROM trips GROUP BY ALL
+"""
