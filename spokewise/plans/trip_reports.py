@@ -316,3 +316,28 @@ SELECT month_label, count(*) AS rides,
        round(100.0 * count(*) FILTER (WHERE ended_at < started_at) / count(*), 4) AS negative_pct
 FROM trips GROUP BY ALL
 """
+
+_PRIMARY_ROWS_SQL = "SELECT * FROM trip_rows WHERE NOT starts_with(lower(entry), 'jc-')"
+
+LATE_ARCHIVE_REPORT_SQL = f"""
+WITH r AS (
+  SELECT *, CASE WHEN regexp_extract(archive, '^([0-9]{{6}})', 1) = '' THEN NULL
+                 ELSE substr(archive, 1, 4) || '-' || substr(archive, 5, 2) END AS archive_month,
+         strftime(started_at, '%Y-%m') AS start_month
+  FROM ({_PRIMARY_ROWS_SQL})
+)
+SELECT archive_month, count(*) AS row_count,
+       count(*) FILTER (WHERE start_month < archive_month) AS late_rows,
+       count(*) FILTER (WHERE start_month > archive_month) AS early_rows,
+       min(started_at) AS first_start, max(started_at) AS last_start
+FROM r GROUP BY ALL
+"""
+
+DUPLICATE_RIDE_REPORT_SQL = f"""
+SELECT ride_id, count(*) AS row_count,
+       count(DISTINCT struct_pack({", ".join(f"{c} := {c}" for c in TRIP_ROW_SCHEMA.fieldNames())}))
+         AS distinct_versions,
+       count(DISTINCT archive) AS archive_count, min(archive) AS first_archive, max(archive) AS last_archive
+FROM ({_PRIMARY_ROWS_SQL})
+GROUP BY ride_id HAVING count(*) > 1
+"""

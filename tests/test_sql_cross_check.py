@@ -22,6 +22,8 @@ CASES = [
     (trip_reports.od_median_duration, trip_reports.OD_MEDIAN_DURATION_SQL,
      ["start_station_id", "end_station_id"]),
     (trip_reports.negative_duration_report, trip_reports.NEGATIVE_DURATION_REPORT_SQL, ["month_label"]),
+    (trip_reports.late_archive_report, trip_reports.LATE_ARCHIVE_REPORT_SQL, ["archive_month"]),
+    (trip_reports.duplicate_ride_report, trip_reports.DUPLICATE_RIDE_REPORT_SQL, ["ride_id"]),
 ]
 
 
