@@ -70,3 +70,43 @@ def weather_revision_report(spark: SparkSession, root: str) -> DataFrame:
     return per.join(changed, ["location", "month"], "left").select(
         "location", "month", "documents",
         F.coalesce("changed_hours", F.lit(0)).cast("bigint").alias("changed_hours"))
+
+
+# Reference SQL over the raw `weather_docs` table: one reading per document and
+# list position (NaN as null, repeated documents once), the latest fetch per
+# location and hour, then the daily summary above.
+CURRENT_WEATHER_SQL = """
+WITH docs AS (SELECT DISTINCT ON (doc_id) * FROM weather_docs),
+readings AS (
+  SELECT doc_id, fetched_at, location.name AS location, location.lat AS lat, location.lon AS lon,
+         unnest(hourly.time) AS t, unnest(hourly.temperature_2m) AS temperature_2m,
+         unnest(hourly.apparent_temperature) AS apparent_temp, unnest(hourly.precipitation) AS precipitation_mm,
+         unnest(hourly.wind_speed_10m) AS windspeed, unnest(hourly.snowfall) AS snowfall,
+         unnest(hourly.snow_depth) AS snow_depth
+  FROM docs
+), typed AS (
+  SELECT doc_id, fetched_at, location, lat, lon, strptime(t, '%Y-%m-%dT%H:%M') AS datetime,
+         CASE WHEN isnan(temperature_2m) THEN NULL ELSE temperature_2m END AS temperature_2m,
+         CASE WHEN isnan(apparent_temp) THEN NULL ELSE apparent_temp END AS apparent_temp,
+         CASE WHEN isnan(precipitation_mm) THEN NULL ELSE precipitation_mm END AS precipitation_mm,
+         CASE WHEN isnan(windspeed) THEN NULL ELSE windspeed END AS windspeed,
+         CASE WHEN isnan(snowfall) THEN NULL ELSE snowfall END AS snowfall,
+         CASE WHEN isnan(snow_depth) THEN NULL ELSE snow_depth END AS snow_depth
+  FROM readings
+)
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY location, datetime
+    ORDER BY fetched_at DESC, doc_id DESC, lat DESC, lon DESC, temperature_2m DESC, apparent_temp DESC,
+             precipitation_mm DESC, windspeed DESC, snowfall DESC, snow_depth DESC) AS rn
+  FROM typed)
+WHERE rn = 1
+"""
+
+WEATHER_DAILY_SUMMARY_SQL = "WITH weather AS (" + CURRENT_WEATHER_SQL + """)
+SELECT location, CAST(datetime AS DATE) AS date, count(*) AS hours,
+       min(temperature_2m) AS min_temp, max(temperature_2m) AS max_temp, avg(temperature_2m) AS mean_temp,
+       sum(precipitation_mm) AS total_precip_mm, max(windspeed) AS max_windspeed,
+       count(*) FILTER (WHERE precipitation_mm > 0.1) AS rainy_hours
+FROM weather GROUP BY ALL
+"""
