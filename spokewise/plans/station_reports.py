@@ -60,3 +60,22 @@ def station_change_history(spark: SparkSession, root: str) -> DataFrame:
         "short_name", F.row_number().over(w).cast("bigint").alias("version"), "name", "lat", "lon",
         F.col("last_updated").alias("valid_from"),
         F.lead("last_updated").over(w).alias("valid_to"))
+
+
+# Reference SQL of the station directory over the raw `station_feed` table:
+# snapshots once each, entries with a key and both coordinates, the latest
+# applied entry per short_name (snapshot time, then snapshot id, then list position).
+STATION_DIRECTORY_SQL = """
+WITH snaps AS (SELECT DISTINCT ON (snapshot_id) * FROM station_feed),
+entries AS (
+  SELECT snapshot_id, last_updated, generate_subscripts(data.stations, 1) AS pos, unnest(data.stations) AS e
+  FROM snaps
+), named AS (
+  SELECT snapshot_id, last_updated, pos, e.short_name AS short_name, e.name AS name, e.lat AS lat, e.lon AS lon
+  FROM entries
+  WHERE e.short_name IS NOT NULL AND e.short_name <> '' AND e.lat IS NOT NULL AND e.lon IS NOT NULL
+)
+SELECT short_name, name, lat, lon FROM named
+QUALIFY row_number() OVER (PARTITION BY short_name ORDER BY last_updated DESC, snapshot_id DESC, pos DESC) = 1
+ORDER BY name NULLS LAST, short_name
+"""
