@@ -341,3 +341,17 @@ SELECT ride_id, count(*) AS row_count,
 FROM ({_PRIMARY_ROWS_SQL})
 GROUP BY ride_id HAVING count(*) > 1
 """
+
+HOURLY_DEMAND_PROFILE_SQL = _TRIPS_CTE + f"""
+, days AS (
+  SELECT dayofweek(d) IN (0, 6) AS is_weekend, count(*) AS days
+  FROM range(DATE '{SPAN_FIRST}', DATE '{SPAN_LAST}' + INTERVAL 1 DAY, INTERVAL 1 DAY) AS t(d) GROUP BY ALL
+), rides AS (
+  SELECT dayofweek(started_at) IN (0, 6) AS is_weekend, hour(started_at) AS hour, count(*) AS rides
+  FROM trips
+  WHERE started_at >= TIMESTAMP '{SPAN_FIRST}' AND started_at < TIMESTAMP '{SPAN_LAST}' + INTERVAL 1 DAY
+  GROUP BY ALL
+), grid AS (SELECT is_weekend, days, h AS hour FROM days, range(0, 24) AS r(h))
+SELECT g.is_weekend, g.hour, coalesce(r.rides, 0) AS rides, g.days, coalesce(r.rides, 0) / g.days AS rides_per_day
+FROM grid g LEFT JOIN rides r ON g.is_weekend = r.is_weekend AND g.hour = r.hour
+"""

@@ -24,6 +24,7 @@ CASES = [
     (trip_reports.negative_duration_report, trip_reports.NEGATIVE_DURATION_REPORT_SQL, ["month_label"]),
     (trip_reports.late_archive_report, trip_reports.LATE_ARCHIVE_REPORT_SQL, ["archive_month"]),
     (trip_reports.duplicate_ride_report, trip_reports.DUPLICATE_RIDE_REPORT_SQL, ["ride_id"]),
+    (trip_reports.hourly_demand_profile, trip_reports.HOURLY_DEMAND_PROFILE_SQL, ["is_weekend", "hour"]),
     (station_reports.station_directory, station_reports.STATION_DIRECTORY_SQL, ["short_name"]),
     (weather_reports.weather_daily_summary, weather_reports.WEATHER_DAILY_SUMMARY_SQL, ["location", "date"]),
 ]
