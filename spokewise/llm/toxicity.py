@@ -93,7 +93,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 12_000) -
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     fitted = (examples.mapInArrow(features, f"doc_id {kind}, toxic int, features array<int>")
-              .groupBy(F.lit(0)).applyInArrow(fit, "feature long, weight double").toPandas().sort_values("feature"))
+              .groupBy().applyInArrow(fit, "feature long, weight double").toPandas().sort_values("feature"))
     found, weights = fitted["feature"].to_numpy(np.int64), fitted["weight"].to_numpy(float)
     return ToxicityModel(found[found >= 0], weights[found >= 0], float(weights[found < 0].sum()))
 
