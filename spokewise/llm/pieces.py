@@ -26,7 +26,7 @@ from spokewise.llm.token_counts import load_model, read_model
 
 SPACE = "▁"
 #: Encodings that a Python process remembers, by the run of characters they belong to.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 #: Letters of the Latin, Greek and Cyrillic scripts, and all characters but these and the space mark.
 LETTER, OTHER = (f"[{no}A-Za-zÀ-ÖØ-öø-ʯͰ-ԯḀ-ỿ{mark}]" for no, mark in (("", ""), ("^", SPACE)))
 

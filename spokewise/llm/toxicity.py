@@ -86,8 +86,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 12_000) -
                 yield pa.RecordBatch.from_arrays([batch.column(i).slice(first, len(texts)) for i in range(2)] + [sets], ["doc_id", "toxic", "features"])
 
     def fit(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id")
-        weights, constant = fit_weights([np.array(x, np.int64) for x in table["features"].to_pylist()], table["toxic"].to_numpy())
+        features = table["features"].combine_chunks()
+        ends, found = features.offsets.to_numpy(), features.values.to_numpy()
+        order = np.argsort(table["doc_id"].to_numpy(), kind="stable")
+        weights, constant = fit_weights([found[ends[i]:ends[i + 1]] for i in order], table["toxic"].to_numpy()[order])
         kept = np.flatnonzero(weights)
         return pa.table({"feature": np.append(kept, -1), "weight": np.append(weights[kept].astype(float), constant)})
 
