@@ -39,9 +39,16 @@ def month_label(ts) -> Column:
     return F.date_format(col_(ts), "yyyy-MM")
 
 
+def wall_clock_micros(ts) -> Column:
+    """Microseconds of a zone-less time since 1970, whatever the session's time zone."""
+    ts = col_(ts)
+    seconds = F.unix_date(F.to_date(ts)).cast("bigint") * 86_400 + F.hour(ts) * 3_600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+
+
 def duration_seconds(start, end) -> Column:
     """Elapsed wall-clock seconds from start to end, fractions kept."""
-    return F.timestamp_diff("MICROSECOND", col_(start), col_(end)) / F.lit(1e6)
+    return (wall_clock_micros(end) - wall_clock_micros(start)) / F.lit(1e6)
 
 
 def log_duration(start, end) -> Column:

@@ -73,20 +73,21 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                  .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank")))).first()[0])
         ranks = cur
         if delta is not None and delta < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {delta} after {done} steps")
 
 
-def label_propagation(nodes: DataFrame, edges: DataFrame, max_rounds: int = 20) -> DataFrame:
+def label_propagation(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Deterministic weighted label propagation: (node, label).
 
     Edges are undirected (`a`, `b`, `w`; give each pair once or both ways).
-    Every node starts with its own id as label. Updates are semi-synchronous,
-    which keeps labels from flip-flopping between neighbours: in each round
-    only the nodes of one hash parity move, each to the label with the largest
-    total edge weight among its neighbours (ties to the smallest label), and
-    only if that weight is strictly larger than the weight behind its current
-    label. Stops after two quiet rounds in a row, or after `max_rounds`.
+    Every node starts with its own id as label. In each round about half of the
+    nodes may move, another half each time, so that neighbours don't keep
+    swapping labels. A node moves to the label with the largest total edge
+    weight among its neighbours (ties to the smallest label), and only if that
+    weight is strictly larger than the weight behind its current label. Ends
+    when no node wants to move; labels that haven't settled after `max_rounds`
+    raise an error.
     """
     work = scratch_path(nodes.sparkSession, "label-propagation")
     both = (edges.select(F.col("a").alias("u"), F.col("b").alias("v"), "w")
@@ -94,11 +95,9 @@ def label_propagation(nodes: DataFrame, edges: DataFrame, max_rounds: int = 20)
             .where(F.col("u") != F.col("v"))
             .groupBy("u", "v").agg(F.sum("w").alias("w")))
     both = _written(both, f"{work}/edges")
-    labels = _written(nodes.select("node").distinct().withColumn("label", F.col("node"))
-                      .withColumn("_par", F.pmod(F.xxhash64("node"), F.lit(2))), f"{work}/round-0")
-    quiet = 0
+    labels = _written(nodes.select("node").distinct().withColumn("label", F.col("node")), f"{work}/round-0")
     for rnd in range(max_rounds):
-        cur = labels.select(F.col("node").alias("u"), F.col("label").alias("_cur"), "_par")
+        cur = labels.select(F.col("node").alias("u"), F.col("label").alias("_cur"))
         votes = (both.join(labels.select(F.col("node").alias("v"), "label"), "v")
                  .groupBy("u", "label").agg(F.sum("w").alias("_s")))
         mine = votes.join(cur, "u").where(F.col("label") == F.col("_cur")).select("u", F.col("_s").alias("_own"))
@@ -107,14 +106,12 @@ def label_propagation(nodes: DataFrame, edges: DataFrame, max_rounds: int = 20)
                 .join(mine, "u", "left")
                 .where(F.col("_s") > F.coalesce(F.col("_own"), F.lit(0.0)))
                 .select(F.col("u").alias("node"), F.col("label").alias("_new")))
-        moving = F.col("_par") == F.lit(rnd % 2)
+        moving = F.pmod(F.xxhash64("node", F.lit(rnd)), F.lit(2)) == 0
         nxt = _written(labels.join(best, "node", "left")
                        .select("node", F.when(moving & F.col("_new").isNotNull(), F.col("_new"))
-                               .otherwise(F.col("label")).alias("label"), "_par",
-                               F.col("label").alias("_old")), f"{work}/round-{rnd + 1}")
-        changed = nxt.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = nxt.select("node", "label", "_par")
-        quiet = quiet + 1 if changed == 0 else 0
-        if quiet >= 2:
-            break
-    return labels.select("node", "label")
+                               .otherwise(F.col("label")).alias("label"),
+                               F.col("_new").isNotNull().alias("_unsettled")), f"{work}/round-{rnd + 1}")
+        labels = nxt.select("node", "label")
+        if nxt.where("_unsettled").isEmpty():
+            return labels.select("node", "label")
+    raise RuntimeError(f"labels still move after {max_rounds} rounds")

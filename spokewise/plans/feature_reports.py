@@ -40,6 +40,28 @@ def rain_ridership_effect(spark: SparkSession, root: str) -> DataFrame:
         "rides_per_hour", F.col("rides") / F.col("weather_hours"))
 
 
+CITY_MEASURES = {"temperature": "temperature_2m", "apparent_temp": "apparent_temp", "precipitation": "precipitation_mm",
+                 "windspeed": "windspeed", "snowfall": "snowfall", "snow_depth": "snow_depth"}
+
+
+def weather_feature_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per start month: shares of rides whose start hour has city weather, all of its measures, or lacks one."""
+    rides = (features.time_features(ingest.trips(spark, root)).groupBy("month_label", "start_hour").agg(F.count("*").alias("n")))
+    city = features.average_hourly_weather(ingest.weather(spark, root)).withColumn("_known", F.lit(True))
+    hours = rides.join(city, rides["start_hour"] == city["datetime"], "left")
+
+    def share(condition):
+        return F.sum(F.when(condition, F.col("n")).otherwise(0)) / F.sum("n")
+
+    known = F.col("_known").isNotNull()
+    complete = known
+    for measure in CITY_MEASURES.values():
+        complete = complete & F.col(measure).isNotNull()
+    return hours.groupBy("month_label").agg(
+        F.sum("n").alias("rides"), share(known).alias("weather_share"), share(complete).alias("complete_share"),
+        *(share(known & F.col(measure).isNull()).alias(f"no_{name}_share") for name, measure in CITY_MEASURES.items()))
+
+
 def join_attrition(spark: SparkSession, root: str) -> DataFrame:
     """Per start month: rides loaded, left after the station joins and after the weather join."""
     t = features.time_features(ingest.trips(spark, root))

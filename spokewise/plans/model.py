@@ -16,13 +16,14 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import math
 import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,7 +37,7 @@ from spokewise.plans.score_reports import (
     duration_report, error_by_bucket, regression_report, sample_predictions,
 )
 from spokewise.schemas import CATEGORICAL_PREDICTORS, LABEL, PREDICTORS
-from spokewise.session import checkpoint_root, scratch_path
+from spokewise.session import lasting_root, scratch_path
 
 TRAIN_START = dt.datetime(2025, 1, 1)
 TEST_START = dt.datetime(2026, 1, 1)
@@ -45,14 +46,16 @@ SAMPLE_FRACTION = 0.1
 
 # Final model settings: rate 0.2, depth 8, up to 300 rounds, no validation split.
 FINAL_PARAMS = {"learn_rate": 0.2, "max_tree_depth": 8, "max_rounds": 300}
-# Early stop: a round must cut the training loss by at least this fraction.
-MIN_REL_PROGRESS = 0.01
+# Early stop: a round must cut the training loss by at least this fraction of its learning rate,
+# so that slow and fast learners train equally far.
+MIN_PROGRESS_BY_RATE = 0.05
 # Rounds fitted before the first look at the loss curve (doubled while still improving).
 FIRST_PROBE_ROUNDS = 16
 # Search space of the tuning trials.
 TUNE_TRIALS = 10
 TUNE_PARALLELISM = 3
-TUNE_MAX_ROUNDS = 40
+ROWS_PER_TASK = 100_000
+TUNE_MAX_ROUNDS = 100
 LEARN_RATE_RANGE = (0.01, 0.2)
 DEPTH_RANGE = (3, 8)
 
@@ -137,7 +140,7 @@ def _training_losses(model: PipelineModel, data: DataFrame) -> list[float]:
     return _staged_losses(model, data, "squared")
 
 
-def early_stop_rounds(losses: list[float], min_rel_progress: float = MIN_REL_PROGRESS) -> int | None:
+def early_stop_rounds(losses: list[float], min_rel_progress: float) -> int | None:
     """Trees to keep: stop before the first round whose relative loss cut is below the bound."""
     for i in range(1, len(losses)):
         prev = losses[i - 1]
@@ -147,13 +150,21 @@ def early_stop_rounds(losses: list[float], min_rel_progress: float = MIN_REL_PRO
 
 
 def model_path(spark: SparkSession, root: str, model_name: str) -> str:
-    """Where a model trained on the tables at `root` is saved, under the checkpoint root."""
-    tag = hashlib.md5(os.path.abspath(root).encode("utf-8")).hexdigest()[:10]
-    return f"{checkpoint_root(spark).rstrip('/')}/spokewise/models/{model_name}-{tag}"
+    """Where a model trained on the tables at `root` is saved for this and later sessions."""
+    return f"{lasting_root(spark)}/spokewise/models/{model_name}-{_tag(root)}"
+
+
+def scores_path(spark: SparkSession, root: str) -> str:
+    """The table that `score_trips` appends to: ride_id, model_name, predicted_log_duration, scored_at."""
+    return f"{lasting_root(spark)}/spokewise/trip_scores-{_tag(root)}"
+
+
+def _tag(root: str) -> str:
+    return hashlib.md5(root.rstrip("/").encode("utf-8")).hexdigest()[:10]
 
 
 def fit_model(train: DataFrame, learn_rate: float, max_depth: int, max_rounds: int,
-              min_rel_progress: float = MIN_REL_PROGRESS) -> PipelineModel:
+              progress_by_rate: float = MIN_PROGRESS_BY_RATE) -> PipelineModel:
     """Fit with early stopping on training loss, up to `max_rounds` trees.
 
     Spark's boosting cannot resume, so the loss curve is read from a probe fit
@@ -166,7 +177,7 @@ def fit_model(train: DataFrame, learn_rate: float, max_depth: int, max_rounds: i
         probe = min(FIRST_PROBE_ROUNDS, max_rounds)
         while True:
             model = duration_pipeline(learn_rate, max_depth, probe).fit(data)
-            keep = early_stop_rounds(_training_losses(model, data), min_rel_progress)
+            keep = early_stop_rounds(_training_losses(model, data), progress_by_rate * learn_rate)
             if keep is not None:
                 if keep == probe:
                     return model
@@ -232,7 +243,7 @@ def score_trips(spark: SparkSession, root: str, model_name: str = DEFAULT_MODEL)
     out = scored.select("ride_id", LABEL, "predicted_log_duration")
     store = out.select("ride_id", F.lit(model_name).alias("model_name"), "predicted_log_duration",
                        F.localtimestamp().alias("scored_at"))
-    store.write.mode("append").parquet(scratch_path(spark, "trip_scores"))
+    store.write.mode("append").parquet(scores_path(spark, root))
     return out
 
 
@@ -300,28 +311,38 @@ def trial_settings(n: int = TUNE_TRIALS, seed: int = 2025) -> list[tuple[float,
     return [(round(rnd.uniform(*LEARN_RATE_RANGE), 6), rnd.randint(*DEPTH_RANGE)) for _ in range(n)]
 
 
+def held_out_for_tuning(share: float) -> Column:
+    """Whether a ride of the sample is held out. The sample is chosen by the plain hash of ride_id, so this one is salted."""
+    digits = F.substring(F.md5(F.concat(F.lit("held-out-"), "ride_id")), 1, 4)
+    return F.conv(digits, 16, 10).cast("int") / F.lit(65536.0) < share
+
+
 def tune(sample: DataFrame, trials: int = TUNE_TRIALS, parallelism: int = TUNE_PARALLELISM,
          max_rounds: int = TUNE_MAX_ROUNDS, holdout: float = 0.2) -> DataFrame:
     """One row per trial: settings, held-out MAE, and which trial is optimal.
 
-    The sample is split once by the MD5 of ride_id (so the split does not depend
-    on partitioning); each trial fits on the larger part and is scored on the
+    The sample is split once by a hash of ride_id other than the one that chose
+    the sample, whose rows all have a low value of that one; each trial fits on the larger part and is scored on the
     held-out part. Trials run `parallelism` at a time as concurrent Spark jobs.
     """
     spark = sample.sparkSession
-    bucket = F.conv(F.substring(F.md5(F.col("ride_id")), 1, 4), 16, 10).cast("int") / F.lit(65536.0)
-    marked = sample.withColumn("_held", bucket < F.lit(holdout)).persist()
-    fit_rows = _prepared(model_input(marked.where(~F.col("_held")))).persist()
+    marked = sample.withColumn("_held", held_out_for_tuning(holdout)).persist()
+    # A round of boosting runs several small jobs over the rows, so they lie in as few tasks as they need.
+    fit_rows = _prepared(model_input(marked.where(~F.col("_held")))).coalesce(1 + marked.count() // ROWS_PER_TASK).persist()
     held = _prepared(model_input(marked.where(F.col("_held"))))
     settings = trial_settings(trials)
 
     def run(setting):
-        # One fit per trial: the training-loss curve picks the early-stop round,
-        # and the held-out absolute-error curve gives that round's MAE.
+        # The training-loss curve picks the early-stop round, and the held-out
+        # absolute-error curve gives that round's MAE.
+        # The loss left to learn shrinks by the rate in each round, so about 4 / rate
+        # rounds show the stop; a curve still falling then gets all rounds.
         lr, depth = setting
-        m = duration_pipeline(lr, depth, max_rounds).fit(fit_rows)
-        keep = early_stop_rounds(_training_losses(m, fit_rows)) or max_rounds
-        return _staged_losses(m, held, "absolute")[keep - 1]
+        for rounds in (min(max_rounds, math.ceil(4 / lr)), max_rounds):
+            m = duration_pipeline(lr, depth, rounds).fit(fit_rows)
+            keep = early_stop_rounds(_training_losses(m, fit_rows), MIN_PROGRESS_BY_RATE * lr)
+            if keep or rounds == max_rounds:
+                return _staged_losses(m, held, "absolute")[(keep or rounds) - 1]
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         maes = list(pool.map(run, settings))

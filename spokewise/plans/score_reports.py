@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.time import bucket_rank, duration_bucket_from_minutes
+from spokewise.functions.time import bucket_rank, duration_bucket_from_minutes, month_label
 from spokewise.operators.quantiles import exact_percentiles
 from spokewise.operators.versions import latest_per_key
 from spokewise.plans import features
@@ -70,6 +70,17 @@ def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
     return regression_report(_scored(spark, root))
 
 
+def model_drift_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per model and hold-out month, the mean absolute log error and its change from the model's first month."""
+    table = features.features_from_root(spark, root)
+    months = table.select("ride_id", month_label("started_at").alias("month_label"))
+    by_month = (scored_test_rows(table, read_raw(spark, root, "trip_scores")).join(months, "ride_id")
+                .groupBy("model_name", "month_label")
+                .agg(F.count("*").alias("n_rows"), F.avg(F.abs(F.col("p") - F.col("y"))).alias("mean_absolute_error")))
+    first = F.first("mean_absolute_error").over(Window.partitionBy("model_name").orderBy("month_label"))
+    return by_month.withColumn("change_from_first", F.col("mean_absolute_error") - first)
+
+
 def duration_report(scored: DataFrame) -> DataFrame:
     """RMSE and MAE in log space, MAPE on seconds, and explained variance (sample variances)."""
     agg = scored.groupBy("model_name").agg(

@@ -22,7 +22,7 @@ def snapshot_entries(feed: DataFrame) -> DataFrame:
     with the snapshot's position `seq` (1, 2, ...) in last_updated order."""
     e = named_entries(feed)
     per = latest_per_key(e, ["snapshot_id", "short_name"], ["pos"], ["last_updated", "name", "lat", "lon"])
-    snaps = e.select("snapshot_id", "last_updated").distinct()
+    snaps = feed.select("snapshot_id", "last_updated").distinct()
     # One row per snapshot: a feed holds a few snapshots a month, so a single
     # ordered window over them is small.
     seq = snaps.withColumn("seq", F.row_number().over(Window.orderBy("last_updated", "snapshot_id")))
@@ -35,15 +35,16 @@ def station_feed_changes(spark: SparkSession, root: str) -> DataFrame:
     cur = entries.select("seq", "short_name", F.struct("name", "lat", "lon").alias("c"))
     prev = entries.select((F.col("seq") + 1).alias("seq"), "short_name", F.struct("name", "lat", "lon").alias("p"))
     j = cur.join(prev, ["seq", "short_name"], "full_outer")
-    j = j.join(F.broadcast(seq.select("seq", "snapshot_id", "last_updated")), "seq", "inner")
     same = (F.col("c.name").eqNullSafe(F.col("p.name")) & F.col("c.lat").eqNullSafe(F.col("p.lat"))
             & F.col("c.lon").eqNullSafe(F.col("p.lon")))
-    out = j.groupBy("snapshot_id", "last_updated").agg(
+    counts = j.groupBy("seq").agg(
         F.count_if(F.col("c").isNotNull()).alias("stations"),
         F.count_if(F.col("c").isNotNull() & F.col("p").isNull()).alias("added"),
         F.count_if(F.col("c").isNull() & F.col("p").isNotNull()).alias("removed"),
         F.count_if(F.col("c").isNotNull() & F.col("p").isNotNull() & ~same).alias("changed"))
-    return out
+    # A snapshot without any usable entry still has its row.
+    return (seq.join(counts, "seq", "left").select("snapshot_id", "last_updated", *(
+        F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("stations", "added", "removed", "changed"))))
 
 
 def station_change_history(spark: SparkSession, root: str) -> DataFrame:

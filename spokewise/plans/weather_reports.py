@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokewise.functions.time import month_label
+from spokewise.functions.time import duration_seconds, month_label
 from spokewise.operators.versions import latest_per_key
 from spokewise.plans import ingest
 from spokewise.sources.tables import read_raw
@@ -21,7 +21,7 @@ def weather_gaps(weather: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("location").orderBy("datetime")
     nxt = weather.select("location", "datetime").withColumn("_next", F.lead("datetime").over(w))
-    gaps = nxt.withColumn("_h", F.timestamp_diff("HOUR", F.col("datetime"), F.col("_next"))) \
+    gaps = nxt.withColumn("_h", F.floor(duration_seconds("datetime", "_next") / 3600)) \
         .where(F.col("_h") > 1)
     return gaps.select("location", (F.col("datetime") + F.make_dt_interval(hours=F.lit(1))).alias("gap_start"),
                        (F.col("_next") - F.make_dt_interval(hours=F.lit(1))).alias("gap_end"),

@@ -31,6 +31,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return jsc.sc().getCheckpointDir().get()
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The shared folder for what later sessions read: models and stored scores.
+
+    It is the folder that `spark.checkpoint.dir` names, without the part that
+    Spark adds for each application. A local session without the setting keeps
+    such files only for itself.
+    """
+    return (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)).rstrip("/")
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one job run's tables."""
     root = checkpoint_root(spark)
