@@ -2,7 +2,7 @@
 
 Each licence has a hand-written pattern for its name; each form of reference (a
 tag, a grant, a title, a bare mention) wraps it, which gives some 250 rules. A
-rule runs only on texts that hold all of its keywords. Where detections overlap,
+rule runs only on texts that hold a keyword of its form and one of its licence. Where detections overlap,
 a stronger form wins over one that lies inside it.
 """
 
@@ -26,69 +26,69 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Label, keywords that a text must hold, and pattern of the name in lower-case text.
+#: Label, words of which a text must hold one, and pattern of the name in lower-case text.
 LICENSES = [
-    ("mit", "mit", r"(?:the )?mit|expat"),
+    ("mit", "mit expat", r"(?:the )?mit|expat"),
     ("mit-0", "mit", r"mit[- ]0|mit no attribution"),
     ("apache-1.1", "apache", r"apache(?: software)?(?: license)?,?[- ](?:version |v)?1\.1"),
     ("apache-2", "apache", r"apache(?: software)?(?: license)?,?[- ](?:version |v)?2(?:\.0)?"),
-    ("bsd-2-clause", "bsd", r"(?:bsd[- ]2[- ]clause|2[- ]clause bsd|simplified bsd|freebsd)"),
+    ("bsd-2-clause", "bsd freebsd", r"(?:bsd[- ]2[- ]clause|2[- ]clause bsd|simplified bsd|freebsd)"),
     ("bsd-3-clause", "bsd", r"(?:bsd[- ]3[- ]clause|3[- ]clause bsd|(?:new|modified|revised) bsd)"),
     ("bsd-4-clause", "bsd", r"(?:bsd[- ]4[- ]clause|4[- ]clause bsd|original bsd)"),
-    ("0bsd", "0bsd", r"0bsd|zero[- ]clause bsd"),
-    ("isc", "isc", r"isc|internet systems consortium"),
+    ("0bsd", "0bsd bsd", r"0bsd|zero[- ]clause bsd"),
+    ("isc", "isc internet", r"isc|internet systems consortium"),
     ("zlib", "zlib", r"zlib(?:/libpng)?"),
     ("unlicense", "unlicense", r"unlicense"),
-    ("wtfpl", "wtfpl", r"wtfpl|do what the f\S+ you want to"),
+    ("wtfpl", "wtfpl what", r"wtfpl|do what the f\S+ you want to"),
     ("gpl", "gnu", r"gnu general public|gnu gpl"),
-    ("gpl-1.0", "1", r"(?:gnu )?(?:gpl|general public license),?[- ](?:version |v)?1(?:\.0)?"),
-    ("gpl-2.0", "2", r"(?:gnu )?(?:gpl|general public license),?[- ](?:version |v)?2(?:\.0)?"),
-    ("gpl-3.0", "3", r"(?:gnu )?(?:gpl|general public license),?[- ](?:version |v)?3(?:\.0)?"),
-    ("lgpl-2.0", "2", r"(?:gnu )?(?:lgpl|library general public license),?[- ](?:version |v)?2(?:\.0)?(?!\.1)"),
-    ("lgpl-2.1", "1", r"(?:gnu )?(?:lgpl|lesser general public license),?[- ](?:version |v)?2\.1"),
-    ("lgpl-3.0", "3", r"(?:gnu )?(?:lgpl|lesser general public license),?[- ](?:version |v)?3(?:\.0)?"),
-    ("agpl-3.0", "3", r"(?:gnu )?(?:agpl|affero general public license),?[- ](?:version |v)?3(?:\.0)?"),
-    ("gfdl-1.1", "1", r"(?:gfdl|gnu free documentation license),?[- ](?:version |v)?1\.1"),
-    ("gfdl-1.2", "2", r"(?:gfdl|gnu free documentation license),?[- ](?:version |v)?1\.2"),
-    ("gfdl-1.3", "3", r"(?:gfdl|gnu free documentation license),?[- ](?:version |v)?1\.3"),
-    ("mpl-1.1", "1", r"(?:mpl|mozilla public license),?[- ](?:version |v)?1\.1"),
-    ("mpl-2.0", "2", r"(?:mpl|mozilla public license),?[- ](?:version |v)?2(?:\.0)?"),
-    ("epl-1.0", "1", r"(?:epl|eclipse public license),?[- ](?:version |v)?1(?:\.0)?"),
-    ("epl-2.0", "2", r"(?:epl|eclipse public license),?[- ](?:version |v)?2(?:\.0)?"),
-    ("edl-1.0", "eclipse", r"eclipse distribution license"),
-    ("cddl-1.0", "1", r"(?:cddl|common development and distribution license),?[- ](?:version |v)?1(?:\.0)?"),
-    ("cpl-1.0", "common", r"common public license"),
-    ("eupl-1.1", "1", r"(?:eupl|european union public licen[cs]e),?[- ](?:version |v)?1\.1"),
-    ("eupl-1.2", "2", r"(?:eupl|european union public licen[cs]e),?[- ](?:version |v)?1\.2"),
+    ("gpl-1.0", "gpl general", r"(?:gnu )?(?:gpl|general public licen[cs]e),?[- ](?:version |v)?1(?:\.0)?"),
+    ("gpl-2.0", "gpl general", r"(?:gnu )?(?:gpl|general public licen[cs]e),?[- ](?:version |v)?2(?:\.0)?"),
+    ("gpl-3.0", "gpl general", r"(?:gnu )?(?:gpl|general public licen[cs]e),?[- ](?:version |v)?3(?:\.0)?"),
+    ("lgpl-2.0", "lgpl library", r"(?:gnu )?(?:lgpl|library general public licen[cs]e),?[- ](?:version |v)?2(?:\.0)?(?!\.1)"),
+    ("lgpl-2.1", "lgpl lesser", r"(?:gnu )?(?:lgpl|lesser general public licen[cs]e),?[- ](?:version |v)?2\.1"),
+    ("lgpl-3.0", "lgpl lesser", r"(?:gnu )?(?:lgpl|lesser general public licen[cs]e),?[- ](?:version |v)?3(?:\.0)?"),
+    ("agpl-3.0", "agpl affero", r"(?:gnu )?(?:agpl|affero general public licen[cs]e),?[- ](?:version |v)?3(?:\.0)?"),
+    ("gfdl-1.1", "gfdl gnu", r"(?:gfdl|gnu free documentation licen[cs]e),?[- ](?:version |v)?1\.1"),
+    ("gfdl-1.2", "gfdl gnu", r"(?:gfdl|gnu free documentation licen[cs]e),?[- ](?:version |v)?1\.2"),
+    ("gfdl-1.3", "gfdl gnu", r"(?:gfdl|gnu free documentation licen[cs]e),?[- ](?:version |v)?1\.3"),
+    ("mpl-1.1", "mpl mozilla", r"(?:mpl|mozilla public licen[cs]e),?[- ](?:version |v)?1\.1"),
+    ("mpl-2.0", "mpl mozilla", r"(?:mpl|mozilla public licen[cs]e),?[- ](?:version |v)?2(?:\.0)?"),
+    ("epl-1.0", "epl eclipse", r"(?:epl|eclipse public licen[cs]e),?[- ](?:version |v)?1(?:\.0)?"),
+    ("epl-2.0", "epl eclipse", r"(?:epl|eclipse public licen[cs]e),?[- ](?:version |v)?2(?:\.0)?"),
+    ("edl-1.0", "eclipse", r"eclipse distribution licen[cs]e"),
+    ("cddl-1.0", "cddl common", r"(?:cddl|common development and distribution licen[cs]e),?[- ](?:version |v)?1(?:\.0)?"),
+    ("cpl-1.0", "common", r"common public licen[cs]e"),
+    ("eupl-1.1", "eupl european", r"(?:eupl|european union public licen[cs]e),?[- ](?:version |v)?1\.1"),
+    ("eupl-1.2", "eupl european", r"(?:eupl|european union public licen[cs]e),?[- ](?:version |v)?1\.2"),
     ("artistic-1.0", "artistic", r"artistic(?: license)?,?[- ](?:version |v)?1(?:\.0)?"),
     ("artistic-2.0", "artistic", r"artistic(?: license)?,?[- ](?:version |v)?2(?:\.0)?"),
-    ("bsl-1.0", "boost", r"boost software|bsl[- ]1\.0"),
-    ("busl-1.1", "business", r"business source|busl[- ]1\.1"),
-    ("sspl-1.0", "public", r"server side public|sspl[- ]1(?:\.0)?"),
-    ("psf-2.0", "python", r"python software foundation|psf[- ]2\.0"),
+    ("bsl-1.0", "boost bsl", r"boost software|bsl[- ]1\.0"),
+    ("busl-1.1", "business busl", r"business source|busl[- ]1\.1"),
+    ("sspl-1.0", "server sspl", r"server side public|sspl[- ]1(?:\.0)?"),
+    ("psf-2.0", "python psf", r"python software foundation|psf[- ]2\.0"),
     ("postgresql", "postgresql", r"postgresql"),
     ("openssl", "openssl", r"openssl"),
-    ("ofl-1.1", "font", r"(?:sil )?open font|ofl[- ]1\.1"),
-    ("odbl-1.0", "database", r"open (?:data commons open )?database|odbl[- ]1\.0"),
-    ("odc-by", "attribution", r"open data commons attribution|odc[- ]by"),
-    ("pddl-1.0", "dedication", r"public domain dedication and license|pddl[- ]1\.0"),
-    ("cc0", "cc0", r"cc0(?:[- ]1\.0)?|creative commons zero"),
-    ("cc-by", "by", r"cc[- ]by(?![- ](?:sa|nc|nd))|creative commons attribution(?![- ](?:share|non|no))"),
-    ("cc-by-sa", "sa", r"cc[- ]by[- ]sa"),
-    ("cc-by-nd", "nd", r"cc[- ]by[- ]nd"),
-    ("cc-by-nc", "nc", r"cc[- ]by[- ]nc(?![- ](?:sa|nd))"),
-    ("cc-by-nc-sa", "nc", r"cc[- ]by[- ]nc[- ]sa"),
-    ("cc-by-nc-nd", "nc", r"cc[- ]by[- ]nc[- ]nd"),
+    ("ofl-1.1", "font ofl", r"(?:sil )?open font|ofl[- ]1\.1"),
+    ("odbl-1.0", "database odbl", r"open (?:data commons open )?database|odbl[- ]1\.0"),
+    ("odc-by", "commons odc", r"open data commons attribution|odc[- ]by"),
+    ("pddl-1.0", "dedication pddl", r"public domain dedication and license|pddl[- ]1\.0"),
+    ("cc0", "cc0 creative", r"cc0(?:[- ]1\.0)?|creative commons zero"),
+    ("cc-by", "cc creative", r"cc[- ]by(?![- ](?:sa|nc|nd))|creative commons attribution(?![- ](?:share|non|no))"),
+    ("cc-by-sa", "cc", r"cc[- ]by[- ]sa"),
+    ("cc-by-nd", "cc", r"cc[- ]by[- ]nd"),
+    ("cc-by-nc", "cc", r"cc[- ]by[- ]nc(?![- ](?:sa|nd))"),
+    ("cc-by-nc-sa", "cc", r"cc[- ]by[- ]nc[- ]sa"),
+    ("cc-by-nc-nd", "cc", r"cc[- ]by[- ]nc[- ]nd"),
     ("public-domain", "domain", r"public domain"),
 ]
 
-#: Forms of reference, strongest first: keyword, pattern around the name, confidence.
+#: Forms of reference, strongest first: words of which a text must hold one, pattern around the name, confidence.
 FORMS = [
     ("spdx", r"spdx-license-identifier:\s*(?:{name})(?:-only|-or-later)?\b", 1.0),
     ("under", r"\b(?:licensed|released|distributed|published|available|provided)\s+under\s+(?:the\s+)?(?:terms\s+of\s+(?:the\s+)?)?(?:{name})(?:,? (?:version |v)?\d(?:\.\d)?)?(?:\s+licen[cs]e)?\b", 0.95),
     ("under", r"\bunder\s+(?:the\s+)?(?:{name})(?:\s+licen[cs]e)\b", 0.9),
-    ("license", r"\b(?:{name})\s+licen[cs]e\b", 0.8),
-    ("license", r"\blicen[cs]e\s*[:=]\s*[\"']?(?:{name})\b", 0.8),
+    ("license licence", r"\b(?:{name})\s+licen[cs]e\b", 0.8),
+    ("license licence", r"\blicen[cs]e\s*[:=]\s*[\"']?(?:{name})\b", 0.8),
 ]
 
 
@@ -96,10 +96,14 @@ FORMS = [
 class Rule:
     label: str
     rank: int
-    keywords: frozenset[str]
+    keywords: tuple[frozenset[str], frozenset[str]]
     pattern: regex.Pattern
     confidence: float
 
+    def may_match(self, present: set[str]) -> bool:
+        """Whether a text with these keywords can hold a match: one of the form and one of the licence."""
+        return not any(words.isdisjoint(present) for words in self.keywords)
+
 
 @dataclass(frozen=True)
 class Detection:
@@ -114,8 +118,8 @@ class Detection:
 @lru_cache(maxsize=1)
 def signature_rules() -> tuple[Rule, ...]:
     """All rules, strongest form first; compiled once in each Python process."""
-    return tuple(Rule(label, rank, frozenset((keyword, word)), regex.compile(form.replace("{name}", name)), confidence)
-                 for rank, (keyword, form, confidence) in enumerate(FORMS) for label, word, name in LICENSES)
+    return tuple(Rule(label, rank, (frozenset(keywords.split()), frozenset(words.split())), regex.compile(form.replace("{name}", name)), confidence)
+                 for rank, (keywords, form, confidence) in enumerate(FORMS) for label, words, name in LICENSES)
 
 
 def hashes_of(words: list[str]) -> np.ndarray:
@@ -125,7 +129,7 @@ def hashes_of(words: list[str]) -> np.ndarray:
 def detect(text: str, rules: Sequence[Rule], present: set[str]) -> list[Detection]:
     """References in a lower-case text; one that lies within a stronger one, or a longer one as strong, is dropped."""
     found = sorted((rule.rank, m.start() - m.end(), m.start(), rule.label, rule.confidence)
-                   for rule in rules if rule.keywords <= present for m in rule.pattern.finditer(text))
+                   for rule in rules if rule.may_match(present) for m in rule.pattern.finditer(text))
     kept: list[Detection] = []
     for _, minus_length, start, label, confidence in found:
         if not any(k.start <= start and start - minus_length <= k.end for k in kept):
@@ -170,7 +174,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         base = [",".join(sorted(x)) for x in labels]
         score = np.where(n > 0, 0.9, 0.0)
 
-        keywords = sorted({k for rule in rules for k in rule.keywords})
+        keywords = sorted({k for rule in rules for words in rule.keywords for k in words})
         coded = hashes_of(keywords)
         order = np.argsort(coded)
         spot = np.minimum(np.searchsorted(coded[order], words.hashes), len(coded) - 1)
@@ -179,7 +183,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         for row, k in set(zip(words.rows[hits].tolist(), order[spot[hits]].tolist())):
             present.setdefault(row, set()).add(keywords[k])
         for row, held in present.items():
-            if any(rule.keywords <= held for rule in rules):
+            if any(rule.may_match(held) for rule in rules):
                 for d in detect(texts.lower.text(row), rules, held):
                     labels[row].add(d.label)
                     score[row] = max(score[row], d.confidence)
