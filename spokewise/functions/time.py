@@ -101,8 +101,3 @@ def bucket_rank(bucket) -> Column:
     for i, label in enumerate(BUCKET_ORDER):
         expr = F.when(b == label, i) if expr is None else expr.when(b == label, i)
     return expr
-
-
-def minutes_from_log(log_seconds) -> Column:
-    """Back-transform a log-seconds value to minutes, with no bias correction."""
-    return F.exp(col_(log_seconds)) / F.lit(60.0)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokewise.operators.joins import broadcast_if_bounded
+from spokewise.session import stored
 
 # Hash-prefix bins per stratum: the boundary bin is the only one ranked.
 HASH_PREFIX_DIGITS = 3
@@ -42,7 +42,7 @@ def stratified_sample(df: DataFrame, strata: Sequence[str], id_col: str,
             .where(F.col("_before") < F.col("_k"))
             .withColumn("_need", F.least(F.col("_c"), F.col("_k") - F.col("_before")))
             .select(*strata, "_bin", "_need"))
-    plan = broadcast_if_bounded(plan, max_rows=500_000)
+    plan = stored(plan, "sampling-plan")
     kept = rows.join(plan, [*strata, "_bin"], "inner")
     w_bin = Window.partitionBy(*strata, "_bin").orderBy("_h", id_col)
     out = (kept.withColumn("_pos", F.row_number().over(w_bin))

@@ -8,12 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def trailing_sum(value: str, by: Sequence[str], order: str, rows: int = 3) -> Column:
-    """Sum of the `rows` previous rows (current row excluded), nulls skipped, 0 if none."""
-    w = Window.partitionBy(*by).orderBy(order).rowsBetween(-rows, -1)
-    return F.coalesce(F.sum(value).over(w), F.lit(0.0))
-
-
 def add_rain_history(df: DataFrame, precip: str = "precipitation_mm", by=("location",),
                      order: str = "datetime", threshold: float = 0.1, rows: int = 3,
                      digits: int | None = 2, rain_flag: str = "is_rainy") -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.time import duration_bucket_from_minutes, hour_floor, hour_of, month_label
-from spokewise.operators.joins import broadcast_if_bounded
 from spokewise.plans import features, ingest
+from spokewise.session import stored
 
 # Weather locations the feature build expects for every hour.
 WEATHER_LOCATIONS = ["uptown", "central", "harbor"]
@@ -66,12 +66,12 @@ def join_attrition(spark: SparkSession, root: str) -> DataFrame:
     """Per start month: rides loaded, left after the station joins and after the weather join."""
     t = features.time_features(ingest.trips(spark, root))
     st = ingest.stations(spark, root).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    st = broadcast_if_bounded(st.select("short_name").distinct())
+    st = stored(st.select("short_name").distinct(), "station-names")
     s_ok = st.select(F.col("short_name").alias("start_station_id"), F.lit(True).alias("_s"))
     e_ok = st.select(F.col("short_name").alias("end_station_id"), F.lit(True).alias("_e"))
     city = features.average_hourly_weather(ingest.weather(spark, root))
-    w_ok = broadcast_if_bounded(city.where(F.col("temperature_2m").isNotNull())
-                                .select(F.col("datetime").alias("start_hour"), F.lit(True).alias("_w")))
+    w_ok = stored(city.where(F.col("temperature_2m").isNotNull()).select(F.col("datetime").alias("start_hour")),
+                  "weather-hours").withColumn("_w", F.lit(True))
     j = (t.join(s_ok, "start_station_id", "left").join(e_ok, "end_station_id", "left")
          .join(w_ok, "start_hour", "left"))
     stations_ok = F.col("_s").isNotNull() & F.col("_e").isNotNull()

@@ -1,7 +1,7 @@
 """The feature build: trips joined to stations, grid cells, city weather and holidays.
 
 One lazy plan: the trip table is scanned once and joined to four small,
-size-checked dimensions (stations with their cells, twice; hourly city weather;
+dimensions of known size (stations with their cells, twice; hourly city weather;
 holiday dates) by broadcast hash joins, so the trips are not shuffled for the
 joins. Cells are computed once per station, not once per trip.
 """
@@ -16,9 +16,9 @@ from spokewise.functions.hashing import md5_mod, od_pair
 from spokewise.functions.time import (
     hour_floor, hour_of, is_rush_hour, is_weekend, log_duration, month_label, month_of,
 )
-from spokewise.operators.joins import broadcast_if_bounded
 from spokewise.plans import ingest
 from spokewise.schemas import FEATURE_COLUMNS
+from spokewise.session import stored
 from spokewise.sources.tables import read_raw
 
 WEATHER_AVERAGED = [
@@ -26,10 +26,6 @@ WEATHER_AVERAGED = [
     "snow_depth", "precip_last_3h", "mins_since_rain",
 ]
 
-# Dimension sizes up to which a side is broadcast (rows).
-STATION_ROWS = 1_000_000
-WEATHER_HOURS = 2_000_000
-
 
 # ------------------------------------------------------------------ per-ride parts
 
@@ -62,16 +58,17 @@ def station_cells(stations: DataFrame) -> DataFrame:
 
 
 def _end(stations_cells: DataFrame, side: str) -> DataFrame:
-    """Rename a station dimension for the start ('start'/'origin') or end side."""
+    """A station dimension renamed for the start ('start'/'origin') or end side."""
     prefix, cell = ("start", "origin") if side == "start" else ("end", "dest")
-    return broadcast_if_bounded(stations_cells.select(
+    return stations_cells.select(
         F.col("short_name").alias(f"{prefix}_station_id"),
         F.col("lat").alias(f"{prefix}_lat"), F.col("lon").alias(f"{prefix}_lon"),
-        *[F.col(f"h3_r{r}").alias(f"{cell}_h3_r{r}") for r in (9, 8, 7)]), STATION_ROWS)
+        *[F.col(f"h3_r{r}").alias(f"{cell}_h3_r{r}") for r in (9, 8, 7)])
 
 
 def with_stations(trips: DataFrame, stations_cells: DataFrame) -> DataFrame:
     """Inner-join both ends to stations by exact short_name; add distances and pairs."""
+    stations_cells = stored(stations_cells, "station-cells")
     t = (trips.join(_end(stations_cells, "start"), "start_station_id", "inner")
          .join(_end(stations_cells, "end"), "end_station_id", "inner"))
     eu = geo.haversine_m("start_lat", "start_lon", "end_lat", "end_lon")
@@ -118,13 +115,13 @@ def assemble_features(trips: DataFrame, stations: DataFrame, weather: DataFrame,
     (either type) without adding or removing rows.
     """
     city = average_hourly_weather(weather).where(F.col("temperature_2m").isNotNull())
-    city = broadcast_if_bounded(city.select(
+    city = stored(city.select(
         F.col("datetime").alias("start_hour"),
         F.col("temperature_2m").alias("actual_temp"), "apparent_temp", "precipitation_mm",
         "is_raining", "windspeed", "snowfall", "snow_depth", "precip_last_3h", "mins_since_rain"),
-        WEATHER_HOURS)
-    days = broadcast_if_bounded(holidays.select(F.col("date").alias("start_date")).distinct()
-                                .withColumn("is_holiday", F.lit(True)))
+        "city-weather")
+    days = stored(holidays.select(F.col("date").alias("start_date")).distinct(), "holiday-dates").withColumn(
+        "is_holiday", F.lit(True))
     t = time_features(trips)
     t = with_stations(t, station_cells(stations))
     t = t.join(city, "start_hour", "inner")
@@ -172,7 +169,3 @@ def duration_by_rush_and_rain(spark: SparkSession, root: str) -> DataFrame:
         F.count("*").alias("trips"),
         F.avg(F.exp("log_duration") / 60.0).alias("avg_minutes"),
         F.avg("euclidean_dist_m").alias("avg_distance_m"))
-
-
-def raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_raw(spark, root, name)

@@ -7,6 +7,7 @@ Reports and the feature build use the pure part, so they stay one lazy plan.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,6 @@ from pyspark.sql import types as T
 
 from spokewise import tables
 from spokewise.functions.time import month_label
-from spokewise.operators.joins import broadcast_if_bounded
 from spokewise.operators.versions import latest_per_key
 from spokewise.operators.windows import add_rain_history
 from spokewise.schemas import (
@@ -109,13 +109,6 @@ def load_trips(spark: SparkSession, rows: DataFrame, table_path: str,
                          sort_by=["rideable_type", "member_casual"])
 
 
-def published_archives(rows: DataFrame, first: str, last: str) -> DataFrame:
-    """Archive names whose month lies in [first, last] ('yyyy-MM'); unpublished months are absent."""
-    m = archive_month("archive")
-    return (rows.where(~is_second_system("entry")).select("archive").distinct()
-            .where((m >= first) & (m <= last)))
-
-
 # The trip table's contents in plain SQL over the raw `trip_rows` table: the
 # same rules as `current_trips` (primary system, both station ids, required
 # values present; latest archive month, then latest end, then greatest entry,
@@ -145,16 +138,35 @@ FROM ranked WHERE rn = 1
 """
 
 
-def ingest_trips(spark: SparkSession, root: str) -> DataFrame:
-    """Load every archive month into a fresh trip table and return its rows."""
-    path = scratch_path(spark, "trips")
+def ingest_trips(spark: SparkSession, root: str, table_path: str | None = None,
+                 first: str | None = None, last: str | None = None) -> DataFrame:
+    """Load archive months into the trip table (by default a fresh one) and return the table's rows.
+
+    `first` and `last` ('yyyy-MM') bound the archive months; one that isn't
+    published yet adds nothing. Rows that lack a required value are kept with
+    the reason in a folder beside the table, one for each load.
+    """
+    path = table_path or scratch_path(spark, "trips")
     rows = read_raw(spark, root, "trip_rows")
+    if first is not None:
+        rows = rows.where(archive_month("archive") >= first)
+    if last is not None:
+        rows = rows.where(archive_month("archive") <= last)
+    quarantined_trips(rows).write.parquet(f"{path.rstrip('/')}_rejected/{uuid.uuid4().hex[:12]}")
     load_trips(spark, rows, path)
     return tables.read_table(spark, path, TRIP_TABLE_SCHEMA).select(*TRIP_COLUMNS, "month_label")
 
 
 def trips(spark: SparkSession, root: str) -> DataFrame:
-    """The trip table's contents computed from the raw rows (no write)."""
+    """The trips under `root`: its stored `trips` table, or else the same rows from the raw archive.
+
+    A stored table, loaded with `ingest_trips(..., table_path=f"{root}/trips")`,
+    spares each report the search for current versions, and filters on
+    `month_label` read only those months.
+    """
+    path = f"{root.rstrip('/')}/trips"
+    if tables.path_exists(spark, path):
+        return tables.read_table(spark, path, TRIP_TABLE_SCHEMA).select(*TRIP_COLUMNS, "month_label")
     return current_trips(read_raw(spark, root, "trip_rows"))
 
 
@@ -202,9 +214,13 @@ def stations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_stations(spark: SparkSession, root: str) -> DataFrame:
-    """Apply every snapshot, in order, to a fresh station table; export its CSV."""
+    """Apply every snapshot, in order, to a fresh station table; export its CSV.
+
+    Entries without a coordinate are kept with the reason in a folder beside the table.
+    """
     path = scratch_path(spark, "stations")
     feed = read_raw(spark, root, "station_feed")
+    station_quarantine(feed).write.parquet(f"{path}_rejected")
     load_stations(spark, feed, path)
     table = tables.read_table(spark, path, STATION_STORE_SCHEMA).select(*STATION_TABLE_SCHEMA.fieldNames())
     tables.write_csv(table.coalesce(1), f"{path}-csv", STATION_TABLE_SCHEMA.fieldNames())
@@ -271,7 +287,7 @@ def holiday_table(entries: DataFrame, state: str = STATE_CALENDAR,
           .agg(F.min("year").alias("year")))
     fed = (entries.where(F.col("calendar") == federal).select(F.col("holiday_date").alias("date"))
            .distinct().withColumn("_fed", F.lit(True)))
-    out = st.join(broadcast_if_bounded(fed), "date", "left").select(
+    out = st.join(fed, "date", "left").select(
         "date", "name", "year",
         F.when(F.col("_fed"), F.lit("federal")).otherwise(F.lit("state")).alias("holiday_type"))
     return out

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from spokewise.functions import geo
 from spokewise.functions.hashing import md5_mod, od_pair
 from spokewise.functions.time import hour_floor, hour_of, is_rush_hour, is_weekend, month_of
-from spokewise.operators.joins import broadcast_if_bounded
 from spokewise.plans import features, ingest
 from spokewise.schemas import PREDICTORS
+from spokewise.session import stored
 from spokewise.sources.tables import read_raw
 
 CONTENT = ["start_station", "end_station", "selected_time", "is_ebike", "is_member", "location"]
@@ -54,7 +54,7 @@ def stations_by_name(stations: DataFrame) -> DataFrame:
 
 def resolve_stations(requests: DataFrame, stations: DataFrame) -> DataFrame:
     """Status and, for 'ok' requests, both resolved stations with coordinates."""
-    names = broadcast_if_bounded(stations_by_name(stations))
+    names = stored(stations_by_name(stations), "station-names")
     st = names.select(F.col("_key").alias("_sk"), F.col("short_name").alias("_ss"),
                       F.col("lat").alias("_sla"), F.col("lon").alias("_slo"))
     en = names.select(F.col("_key").alias("_ek"), F.col("short_name").alias("_es"),
@@ -83,29 +83,27 @@ def weather_as_of(requests: DataFrame, weather: DataFrame, hours: int = LOOKBACK
                   threshold: float = RAIN_THRESHOLD) -> DataFrame:
     """Latest reading in (t - hours, t] at the request's location, t = departure hour.
 
-    The range join is an equi-join: each request expands to its `hours` hour
-    keys, which meet the hourly series on (location, datetime). Rain history is
-    computed inside the window only (unrounded): the sum over up to three
-    window rows before the latest, and 60 times the rows back to the latest
-    rainy one. Requests with an empty window are absent.
+    The answer depends on location and hour alone, so it is found once for each
+    pair that any request asks for and joined to the requests. The range join is
+    an equi-join: each pair expands to its `hours` hour keys, which meet the
+    hourly series on (location, datetime). Rain history is computed inside the
+    window only (unrounded): the sum over up to three window rows before the
+    latest, and 60 times the rows back to the latest rainy one. Requests with an
+    empty window are absent.
     """
+    asked = ["location", "_t"]
     r = requests.where(F.col("selected_time").isNotNull() & F.col("location").isNotNull())
     r = r.select("request_id", "location", hour_floor("selected_time").alias("_t"))
-    keys = r.select("request_id", "location",
-                    F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("_k"), "_t") \
-        .select("request_id", "location",
-                (F.col("_t") - F.make_dt_interval(hours=F.col("_k"))).alias("datetime"))
-    w = broadcast_if_bounded(weather.select("location", "datetime", "temperature_2m", "precipitation_mm",
-                                            "windspeed", "snowfall", "snow_depth"), 5_000_000)
-    j = keys.join(w, ["location", "datetime"], "inner")
-    rn = F.row_number().over(Window.partitionBy("request_id").orderBy(F.desc("datetime")))
-    j = j.withColumn("_rn", rn)
-    agg = j.groupBy("request_id").agg(
-        F.max(F.when(F.col("_rn") == 1, F.struct("datetime", "temperature_2m", "precipitation_mm",
-                                                  "windspeed", "snowfall", "snow_depth"))).alias("_l"),
+    keys = r.select(*asked).distinct().select(*asked, F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("_k"))
+    keys = keys.select(*asked, (F.col("_t") - F.make_dt_interval(hours=F.col("_k"))).alias("datetime"))
+    measures = ["temperature_2m", "precipitation_mm", "windspeed", "snowfall", "snow_depth"]
+    j = keys.join(weather.select("location", "datetime", *measures), ["location", "datetime"])
+    j = j.withColumn("_rn", F.row_number().over(Window.partitionBy(*asked).orderBy(F.desc("datetime"))))
+    known = j.groupBy(*asked).agg(
+        F.max(F.when(F.col("_rn") == 1, F.struct("datetime", *measures))).alias("_l"),
         F.sum(F.when(F.col("_rn").between(2, 4), F.col("precipitation_mm"))).alias("_p3"),
         F.min(F.when(F.col("precipitation_mm") > threshold, F.col("_rn"))).alias("_rain"))
-    return agg.select(
+    return r.join(stored(known, "weather-as-of"), asked).select(
         "request_id", F.col("_l.datetime").alias("weather_time"),
         F.col("_l.temperature_2m").alias("actual_temp"), F.col("_l.precipitation_mm").alias("precipitation_mm"),
         F.col("_l.windspeed").alias("windspeed"), F.col("_l.snowfall").alias("snowfall"),
@@ -128,9 +126,9 @@ def request_features(requests: DataFrame, stations: DataFrame, weather: DataFram
     """
     res = resolve_stations(requests, stations)
     wx = weather_as_of(requests, weather)
-    cells = broadcast_if_bounded(features.station_cells(stations).select("short_name", "h3_r8", "h3_r9"))
-    days = broadcast_if_bounded(holidays.where(F.col("holiday_type").isin(list(holiday_types)))
-                                .select(F.col("date").alias("_d")).distinct().withColumn("is_holiday", F.lit(True)))
+    cells = stored(features.station_cells(stations).select("short_name", "h3_r8", "h3_r9"), "station-cells")
+    days = (holidays.where(F.col("holiday_type").isin(list(holiday_types)))
+            .select(F.col("date").alias("_d")).distinct().withColumn("is_holiday", F.lit(True)))
     r = requests.join(res, "request_id", "inner").join(wx, "request_id", "left")
     reason = (F.when(F.col("status") != "ok", F.col("status"))
               .when(F.col("weather_time").isNull(), F.lit("no_weather")))

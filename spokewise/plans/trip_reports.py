@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.time import duration_seconds, hour_floor, hour_of, is_weekend, month_label
-from spokewise.operators.joins import broadcast_if_bounded
 from spokewise.operators.quantiles import exact_percentiles
 from spokewise.operators.versions import latest_per_key
 from spokewise.plans import ingest
@@ -129,7 +128,7 @@ def negative_duration_report(spark: SparkSession, root: str) -> DataFrame:
 def unknown_station_report(spark: SparkSession, root: str) -> DataFrame:
     """Station ids used by loaded rides that the station table does not know."""
     t = _trips(spark, root)
-    known = broadcast_if_bounded(ingest.stations(spark, root).select(F.col("short_name").alias("station_id")))
+    known = ingest.stations(spark, root).select(F.col("short_name").alias("station_id"))
     uses = t.select(F.explode(F.array(
         F.struct(F.col("start_station_id").alias("station_id"), F.lit(1).alias("s"), F.lit(0).alias("e")),
         F.struct(F.col("end_station_id").alias("station_id"), F.lit(0).alias("s"), F.lit(1).alias("e"))))
@@ -159,10 +158,10 @@ def trip_null_report(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_ride_report(spark: SparkSession, root: str) -> DataFrame:
     """Rides published more than once in the primary archives, and whether copies differ."""
     rows = read_raw(spark, root, "trip_rows").where(~ingest.is_second_system("entry"))
-    allcols = F.struct(*[F.col(c) for c in TRIP_ROW_SCHEMA.fieldNames()])
-    out = rows.groupBy("ride_id").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct(allcols).alias("distinct_versions"),
+    versions = rows.groupBy(*TRIP_ROW_SCHEMA.fieldNames()).agg(F.count("*").alias("copies"))
+    out = versions.groupBy("ride_id").agg(
+        F.sum("copies").alias("row_count"),
+        F.count("*").alias("distinct_versions"),
         F.count_distinct("archive").alias("archive_count"),
         F.min("archive").alias("first_archive"), F.max("archive").alias("last_archive"))
     return out.where(F.col("row_count") > 1)

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -47,14 +46,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/spokewise/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/")
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` once to the shared folder and read it back.
 
-
-def local_fs_path(path: str) -> str:
-    """Strip a `file:` scheme so Python file APIs can read a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return os.fspath(path)
+    What follows can read it any number of times without computing it again,
+    also after the loss of an executor, and nothing stays cached. Spark then
+    knows its size in bytes, so a join broadcasts it only up to
+    `spark.sql.autoBroadcastJoinThreshold` and shuffles both sides beyond.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

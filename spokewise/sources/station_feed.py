@@ -34,8 +34,3 @@ def named_entries(feed: DataFrame) -> DataFrame:
     """Entries with a usable key: short_name neither null nor empty."""
     e = station_entries(feed)
     return e.where(F.col("short_name").isNotNull() & (F.col("short_name") != ""))
-
-
-def snapshot_order():
-    """Sort keys that put snapshots, then list entries, in applying order."""
-    return [F.col("last_updated"), F.col("snapshot_id"), F.col("pos")]

@@ -1,4 +1,8 @@
-"""Streaming ingest of trip rows, station snapshots and weather documents."""
+"""Streaming ingest of trip rows, station snapshots and weather documents.
+
+Each job keeps its tables and its checkpoint under `home`. Started again with
+the same `home`, it goes on where it stopped; without one it begins afresh.
+"""
 
 from __future__ import annotations
 
@@ -56,9 +60,9 @@ def trip_stream_to_table(spark: SparkSession, stream: DataFrame, table_path: str
     _run(stream, apply, checkpoint)
 
 
-def stream_trip_ingest(spark: SparkSession, root: str) -> DataFrame:
+def stream_trip_ingest(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Stream the archive rows into a fresh trip table and return its rows."""
-    base = scratch_path(spark, "stream-trips")
+    base = home or scratch_path(spark, "stream-trips")
     trip_stream_to_table(spark, raw_stream(spark, root, "trip_rows"), f"{base}/table",
                          f"{base}/checkpoint", f"{base}/quarantine")
     return tables.read_table(spark, f"{base}/table", TRIP_TABLE_SCHEMA).select(*TRIP_COLUMNS, "month_label")
@@ -74,14 +78,14 @@ def hourly_departures(trips: DataFrame) -> DataFrame:
         F.count("*").alias("departures")).withColumn("month_label", month_label("start_hour"))
 
 
-def stream_hourly_departures(spark: SparkSession, root: str) -> DataFrame:
+def stream_hourly_departures(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Live departures per station and hour, each ride counted once at its current version.
 
     Each batch is upserted into the trip table first; the departure counts of
     every month partition that batch rewrote (including the month a corrected
     or late ride left) are then recomputed from the trip table and replaced.
     """
-    base = scratch_path(spark, "stream-departures")
+    base = home or scratch_path(spark, "stream-departures")
     trips_path, agg_path = f"{base}/trips", f"{base}/departures"
     tables.ensure_table(spark, agg_path, DEPARTURES_SCHEMA, ["month_label"])
 
@@ -98,9 +102,9 @@ def stream_hourly_departures(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------------- stations
 
-def stream_station_upsert(spark: SparkSession, root: str) -> DataFrame:
+def stream_station_upsert(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Apply station-feed snapshots as they arrive to the station dimension."""
-    base = scratch_path(spark, "stream-stations")
+    base = home or scratch_path(spark, "stream-stations")
     path = f"{base}/table"
 
     def apply(batch: DataFrame, epoch: int) -> None:
@@ -119,7 +123,7 @@ READINGS_SCHEMA = T.StructType([
     *[T.StructField(m, T.DoubleType()) for m in MEASURES], T.StructField("location", T.StringType())])
 
 
-def stream_weather_ingest(spark: SparkSession, root: str) -> DataFrame:
+def stream_weather_ingest(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Append weather documents as they arrive, keeping each location's rain features right.
 
     Readings are upserted per (location, datetime), the latest fetch winning.
@@ -127,7 +131,7 @@ def stream_weather_ingest(spark: SparkSession, root: str) -> DataFrame:
     that location's whole series and its partition of the weather table is
     replaced, so a re-fetched month also corrects the rows after it.
     """
-    base = scratch_path(spark, "stream-weather")
+    base = home or scratch_path(spark, "stream-weather")
     readings_path, table_path = f"{base}/readings", f"{base}/table"
 
     def apply(batch: DataFrame, epoch: int) -> None:

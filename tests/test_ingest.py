@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from spokewise.plans import ingest
+from spokewise.plans import ingest, trip_reports
 from spokewise.schemas import TRIP_ROW_SCHEMA, TRIP_TABLE_SCHEMA
 from spokewise import tables
 
@@ -55,3 +55,17 @@ def test_load_trips_is_idempotent_and_keeps_newer_versions(spark, scratch_dir):
     again = sorted(tuple(r) for r in tables.read_table(spark, path, TRIP_TABLE_SCHEMA).collect())
     assert first == again
     assert len(again) == 2
+
+
+def test_reports_read_a_stored_trip_table(spark, scratch_dir):
+    rows = [_row(*r) for r in ROWS] + [_row("202503-tripdata.zip", "202503-tripdata_1.csv", "r6", 3, member=None)]
+    _rows(spark, rows).write.parquet(f"{scratch_dir}/trip_rows.parquet")
+    from_raw = sorted(trip_reports.daily_station_flow(spark, scratch_dir).collect())
+    path = f"{scratch_dir}/trips"
+    ingest.ingest_trips(spark, scratch_dir, path, "2025-01", "2025-01")
+    ingest.ingest_trips(spark, scratch_dir, path, "2025-02", "2025-04")  # 2025-04 isn't published
+    assert sorted(trip_reports.daily_station_flow(spark, scratch_dir).collect()) == from_raw
+    rejected = spark.read.option("recursiveFileLookup", True).parquet(f"{path}_rejected").collect()
+    assert [(r["ride_id"], r["reason"]) for r in rejected] == [("r6", "null member_casual")]
+    plan = ingest.trips(spark, scratch_dir).where("month_label = '2025-01'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month_label" in plan

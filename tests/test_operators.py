@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokewise.operators.graph import label_propagation, pagerank
-from spokewise.operators.joins import broadcast_if_bounded
 from spokewise.operators.quantiles import exact_percentiles
 from spokewise.operators.versions import latest_per_key
+from spokewise.session import stored
 
 
 def test_exact_percentiles_match_numpy(spark):
@@ -49,13 +49,13 @@ def test_latest_per_key_picks_greatest_and_breaks_ties_by_values(spark):
     assert out == {"a": (3, "z"), "b": (0, "q")}
 
 
-def test_broadcast_if_bounded_hints_only_small_sides(spark):
-    small = spark.range(10)
-    big = spark.range(1000)
-    assert "broadcast" in broadcast_if_bounded(small, max_rows=100).join(big, "id")._jdf.queryExecution() \
-        .optimizedPlan().toString().lower()
-    plan = broadcast_if_bounded(big, max_rows=100).join(small, "id")._jdf.queryExecution().optimizedPlan()
-    assert "broadcast" not in plan.toString().lower()
+def test_stored_sides_are_broadcast_by_their_size(spark):
+    def plan(side):
+        return spark.range(10**9).join(side, "id")._jdf.queryExecution().sparkPlan().toString()
+
+    assert "BroadcastHashJoin" in plan(stored(spark.range(10), "small"))
+    large = stored(spark.range(3_000_000).withColumn("x", F.rand(1)), "large")
+    assert "BroadcastHashJoin" not in plan(large)
 
 
 def _numpy_pagerank(nodes, edges, d=0.85, iters=500):

@@ -2,6 +2,8 @@
 
 import os
 
+import pyarrow.parquet as pq
+
 from spokewise.plans import ingest
 from spokewise.streaming import jobs
 
@@ -22,3 +24,14 @@ def test_stream_trip_ingest_equals_batch(spark, data_dir):
 def test_stream_station_upsert_equals_batch(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     assert _same(jobs.stream_station_upsert(spark, root), ingest.ingest_stations(spark, root))
+
+
+def test_stream_goes_on_from_its_checkpoint(spark, data_dir, scratch_dir):
+    rows = pq.read_table(os.path.join(data_dir, "odd", "trip_rows.parquet"))
+    root, home, half = f"{scratch_dir}/raw", f"{scratch_dir}/home", len(rows) // 2
+    os.mkdir(root)
+    pq.write_table(rows.slice(0, half), f"{root}/trip_rows_1.parquet")
+    jobs.stream_trip_ingest(spark, root, home)
+    os.rename(f"{root}/trip_rows_1.parquet", f"{root}/read_before")  # a second reading would fail to find it
+    pq.write_table(rows.slice(half), f"{root}/trip_rows_2.parquet")
+    assert _same(jobs.stream_trip_ingest(spark, root, home), ingest.ingest_trips(spark, os.path.join(data_dir, "odd")))
