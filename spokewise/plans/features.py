@@ -19,7 +19,6 @@ from spokewise.functions.time import (
 from spokewise.plans import ingest
 from spokewise.schemas import FEATURE_COLUMNS
 from spokewise.session import stored
-from spokewise.sources.tables import read_raw
 
 WEATHER_AVERAGED = [
     "temperature_2m", "apparent_temp", "precipitation_mm", "windspeed", "snowfall",
