@@ -14,6 +14,13 @@ from spokewise.session import stored
 # Weather locations the feature build expects for every hour.
 WEATHER_LOCATIONS = ["uptown", "central", "harbor"]
 
+# Predictors whose values have an order; cells and encoded pairs have none.
+DRIFT_PREDICTORS = [
+    "is_member", "is_ebike", "is_weekend", "is_rush_hour", "is_holiday", "hour", "euclidean_dist_m", "dist_ratio", "actual_temp",
+    "precipitation_mm", "windspeed", "snowfall", "snow_depth", "precip_last_3h", "mins_since_rain",
+]
+DRIFT_TYPE = "array<struct<month_label:string,n_train:bigint,n_month:bigint,drift:double>>"
+
 
 def holiday_ridership(spark: SparkSession, root: str) -> DataFrame:
     """Rides and trip length on holidays, weekends and ordinary weekdays."""
@@ -172,3 +179,39 @@ def correlations(df: DataFrame, pairs=CORRELATION_PAIRS) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, root: str) -> DataFrame:
     return correlations(features.features_from_root(spark, root))
+
+
+def predictor_drift(feature_table: DataFrame, predictors=DRIFT_PREDICTORS, test_start: dt.date = dt.date(2026, 1, 1)) -> DataFrame:
+    """Per predictor and hold-out month, the greatest gap between its distribution then and in the year before.
+
+    That is the two-sample Kolmogorov-Smirnov distance of the values, rounded to
+    4 places and without nulls: 0 for equal distributions, 1 for no overlap.
+    Counts per value are added up within slices of each predictor's range and
+    then shifted by what the slices before hold, so no task sorts all values.
+    """
+    year = F.year("started_at")
+    rows = stored(feature_table.where((year == test_start.year) | (year == test_start.year - 1)).select(
+        F.when(year == test_start.year, month_label("started_at")).otherwise("train").alias("part"),
+        *[F.round(F.col(p).cast("double"), 4).alias(p) for p in predictors]), "drift-values")
+    months = [r["part"] for r in rows.where("part <> 'train'").select("part").distinct().orderBy("part").collect()]
+    parts = ["train", *months]
+    counts = rows.unpivot("part", list(predictors), "predictor", "x").groupBy("predictor", "x").agg(
+        *[F.count_if((F.col("part") == p) & F.col("x").isNotNull()).alias(p) for p in parts])
+    counts = stored(counts, "drift-counts")
+    span = counts.groupBy("predictor").agg(F.min("x").alias("low"), F.max("x").alias("high"), *[F.sum(p).alias(f"all {p}") for p in parts])
+    piece = F.floor(F.coalesce(F.try_divide(F.col("x") - F.col("low"), F.col("high") - F.col("low")), F.lit(0.0)) * 1000)
+    placed = counts.join(F.broadcast(span), "predictor").withColumn("slice", piece)
+    before = Window.partitionBy("predictor").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = placed.groupBy("predictor", "slice").agg(*[F.sum(p).alias(p) for p in parts]).select(
+        "predictor", "slice", *[F.coalesce(F.sum(p).over(before), F.lit(0)).alias(f"before {p}") for p in parts])
+    upto = Window.partitionBy("predictor", "slice").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    shares = placed.join(slices, ["predictor", "slice"]).select("predictor", *[F.col(f"all {p}") for p in parts], *[
+        F.try_divide(F.col(f"before {p}") + F.sum(p).over(upto), F.col(f"all {p}")).alias(p) for p in parts])
+    gaps = shares.groupBy("predictor").agg(F.array(*[F.struct(
+        F.lit(m).alias("month_label"), F.max("all train").alias("n_train"), F.max(f"all {m}").alias("n_month"),
+        F.max(F.abs(F.col("train") - F.col(m))).alias("drift")) for m in months]).cast(DRIFT_TYPE).alias("gaps"))
+    return gaps.select("predictor", F.inline("gaps"))
+
+
+def predictor_drift_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return predictor_drift(features.features_from_root(spark, root))

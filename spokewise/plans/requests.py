@@ -79,32 +79,33 @@ def resolve_request_stations(spark: SparkSession, root: str) -> DataFrame:
     return resolve_stations(read_raw(spark, root, "trip_requests"), ingest.stations(spark, root))
 
 
-def weather_as_of(requests: DataFrame, weather: DataFrame, hours: int = LOOKBACK_HOURS,
-                  threshold: float = RAIN_THRESHOLD) -> DataFrame:
-    """Latest reading in (t - hours, t] at the request's location, t = departure hour.
+def as_of_series(requests: DataFrame, weather: DataFrame, series: str, hours: int = LOOKBACK_HOURS,
+                 threshold: float = RAIN_THRESHOLD) -> DataFrame:
+    """Latest reading in (t - hours, t] of the request's hourly series, t = departure hour.
 
-    The answer depends on location and hour alone, so it is found once for each
+    `series` names the column of both tables that tells the series apart, such as
+    the location. The answer depends on series and hour alone, so it is found once for each
     pair that any request asks for and joined to the requests. The range join is
     an equi-join: each pair expands to its `hours` hour keys, which meet the
-    hourly series on (location, datetime). Rain history is computed inside the
+    readings on series and hour. Rain history is computed inside the
     window only (unrounded): the sum over up to three window rows before the
     latest, and 60 times the rows back to the latest rainy one. Requests with an
     empty window are absent.
     """
-    asked = ["location", "_t"]
-    r = requests.where(F.col("selected_time").isNotNull() & F.col("location").isNotNull())
-    r = r.select("request_id", "location", hour_floor("selected_time").alias("_t"))
+    asked = [series, "_t"]
+    r = requests.where(F.col("selected_time").isNotNull() & F.col(series).isNotNull())
+    r = r.select("request_id", series, hour_floor("selected_time").alias("_t"))
     keys = r.select(*asked).distinct().select(*asked, F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("_k"))
     keys = keys.select(*asked, (F.col("_t") - F.make_dt_interval(hours=F.col("_k"))).alias("datetime"))
     measures = ["temperature_2m", "precipitation_mm", "windspeed", "snowfall", "snow_depth"]
-    j = keys.join(weather.select("location", "datetime", *measures), ["location", "datetime"])
+    j = keys.join(weather.select(series, "datetime", *measures), [series, "datetime"])
     j = j.withColumn("_rn", F.row_number().over(Window.partitionBy(*asked).orderBy(F.desc("datetime"))))
     known = j.groupBy(*asked).agg(
         F.max(F.when(F.col("_rn") == 1, F.struct("datetime", *measures))).alias("_l"),
         F.sum(F.when(F.col("_rn").between(2, 4), F.col("precipitation_mm"))).alias("_p3"),
         F.min(F.when(F.col("precipitation_mm") > threshold, F.col("_rn"))).alias("_rain"))
     return r.join(stored(known, "weather-as-of"), asked).select(
-        "request_id", F.col("_l.datetime").alias("weather_time"),
+        "request_id", series, F.col("_l.datetime").alias("weather_time"),
         F.col("_l.temperature_2m").alias("actual_temp"), F.col("_l.precipitation_mm").alias("precipitation_mm"),
         F.col("_l.windspeed").alias("windspeed"), F.col("_l.snowfall").alias("snowfall"),
         F.col("_l.snow_depth").alias("snow_depth"),
@@ -112,6 +113,11 @@ def weather_as_of(requests: DataFrame, weather: DataFrame, hours: int = LOOKBACK
         F.coalesce((F.col("_rain") - 1).cast("double") * F.lit(60.0), F.lit(0.0)).alias("mins_since_rain"))
 
 
+def weather_as_of(requests: DataFrame, weather: DataFrame) -> DataFrame:
+    """Weather at each planned departure, by the readings at the request's location."""
+    return as_of_series(requests, weather, "location").drop("location")
+
+
 def request_weather_as_of(spark: SparkSession, root: str) -> DataFrame:
     return weather_as_of(read_raw(spark, root, "trip_requests"), ingest.weather(spark, root))
 

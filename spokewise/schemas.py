@@ -73,6 +73,27 @@ WEATHER_DOC_SCHEMA = T.StructType([
     )),
 ])
 
+# Forecasts come without the apparent temperature.
+FORECAST_MEASURES = [m for m in HOURLY_MEASURES if m != "apparent_temperature"]
+
+WEATHER_FORECAST_SCHEMA = T.StructType([
+    T.StructField("forecast_id", T.LongType()),
+    T.StructField("issued_at", T.TimestampNTZType()),
+    WEATHER_DOC_SCHEMA["location"],
+    T.StructField("hourly", T.StructType(
+        [T.StructField("time", T.ArrayType(T.StringType()))]
+        + [T.StructField(m, T.ArrayType(T.DoubleType())) for m in FORECAST_MEASURES]
+    )),
+])
+
+DOCK_OUTAGE_SCHEMA = T.StructType([
+    T.StructField("outage_id", T.LongType()),
+    T.StructField("short_name", T.StringType()),
+    T.StructField("dock_number", T.LongType()),
+    T.StructField("reported_at", T.TimestampNTZType()),
+    T.StructField("repaired_at", T.TimestampNTZType()),
+])
+
 HOLIDAY_ENTRY_SCHEMA = T.StructType([
     T.StructField("calendar", T.StringType()),
     T.StructField("holiday_date", T.DateType()),
@@ -119,6 +140,8 @@ RAW_SCHEMAS = {
     "trip_rows": TRIP_ROW_SCHEMA,
     "station_feed": STATION_FEED_SCHEMA,
     "weather_docs": WEATHER_DOC_SCHEMA,
+    "weather_forecasts": WEATHER_FORECAST_SCHEMA,
+    "dock_outages": DOCK_OUTAGE_SCHEMA,
     "holiday_entries": HOLIDAY_ENTRY_SCHEMA,
     "trip_requests": TRIP_REQUEST_SCHEMA,
     "trip_scores": TRIP_SCORE_SCHEMA,

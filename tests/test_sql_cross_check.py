@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from spokewise.plans import station_reports, trip_reports, weather_reports
+from spokewise.plans import fleet_plans, station_reports, trip_reports, weather_reports
 
 CASES = [
     (trip_reports.hourly_station_departures, trip_reports.HOURLY_STATION_DEPARTURES_SQL,
@@ -25,6 +25,7 @@ CASES = [
     (trip_reports.late_archive_report, trip_reports.LATE_ARCHIVE_REPORT_SQL, ["archive_month"]),
     (trip_reports.duplicate_ride_report, trip_reports.DUPLICATE_RIDE_REPORT_SQL, ["ride_id"]),
     (trip_reports.hourly_demand_profile, trip_reports.HOURLY_DEMAND_PROFILE_SQL, ["is_weekend", "hour"]),
+    (fleet_plans.station_rebalancing_plan, fleet_plans.STATION_REBALANCING_PLAN_SQL, ["month_label", "station_id", "hour"]),
     (station_reports.station_directory, station_reports.STATION_DIRECTORY_SQL, ["short_name"]),
     (weather_reports.weather_daily_summary, weather_reports.WEATHER_DAILY_SUMMARY_SQL, ["location", "date"]),
 ]
