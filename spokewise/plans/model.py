@@ -6,9 +6,9 @@ unseen in training (a split then separates one cell from the rest, rather than
 an arbitrary subset of hundreds of cells, which memorises the training rows);
 booleans enter as 0/1; missing numeric values are mean-imputed.
 
-Rounds are capped (300 for the final model, 100 per tuning trial) and training
-stops early once a round improves the training loss by less than 1 %
-(relative), with no validation split. Models are saved under a name in a model
+The final model trains for up to 300 rounds and stops early once a round hardly
+improves the training loss for its learning rate, with no validation split. A
+tuning trial trains for up to 100 rounds, the fewer the higher its rate. Models are saved under a name in a model
 folder beneath the checkpoint root and reloaded by the scoring jobs.
 """
 
@@ -56,6 +56,8 @@ TUNE_TRIALS = 10
 TUNE_PARALLELISM = 3
 ROWS_PER_TASK = 100_000
 TUNE_MAX_ROUNDS = 100
+# Rounds times learning rate of a trial: at 3, about a twentieth is left to learn.
+TUNE_DISTANCE = 3.0
 LEARN_RATE_RANGE = (0.01, 0.2)
 DEPTH_RANGE = (3, 8)
 
@@ -128,16 +130,12 @@ def duration_pipeline(learn_rate: float, max_depth: int, max_rounds: int, seed:
     return Pipeline(stages=[*indexers, onehot, imputer, assembler, gbt])
 
 
-def _staged_losses(model: PipelineModel, data: DataFrame, loss: str) -> list[float]:
-    """Mean loss on `data` after each boosting round (absolute loss gives the MAE)."""
+def _training_losses(model: PipelineModel, data: DataFrame) -> list[float]:
+    """Mean squared error on `data` after each boosting round."""
     prepared = data
     for stage in model.stages[:-1]:
         prepared = stage.transform(prepared)
-    return list(model.stages[-1].evaluateEachIteration(prepared, loss))
-
-
-def _training_losses(model: PipelineModel, data: DataFrame) -> list[float]:
-    return _staged_losses(model, data, "squared")
+    return list(model.stages[-1].evaluateEachIteration(prepared, "squared"))
 
 
 def early_stop_rounds(losses: list[float], min_rel_progress: float) -> int | None:
@@ -311,6 +309,11 @@ def trial_settings(n: int = TUNE_TRIALS, seed: int = 2025) -> list[tuple[float,
     return [(round(rnd.uniform(*LEARN_RATE_RANGE), 6), rnd.randint(*DEPTH_RANGE)) for _ in range(n)]
 
 
+def trial_rounds(learn_rate: float, max_rounds: int = TUNE_MAX_ROUNDS) -> int:
+    """Rounds of a trial. Each leaves a share of about 1 - rate to learn, so rounds go by 1 / rate and all trials train equally far."""
+    return min(max_rounds, math.ceil(TUNE_DISTANCE / learn_rate))
+
+
 def held_out_for_tuning(share: float) -> Column:
     """Whether a ride of the sample is held out. The sample is chosen by the plain hash of ride_id, so this one is salted."""
     digits = F.substring(F.md5(F.concat(F.lit("held-out-"), "ride_id")), 1, 4)
@@ -333,16 +336,10 @@ def tune(sample: DataFrame, trials: int = TUNE_TRIALS, parallelism: int = TUNE_P
     settings = trial_settings(trials)
 
     def run(setting):
-        # The training-loss curve picks the early-stop round, and the held-out
-        # absolute-error curve gives that round's MAE.
-        # The loss left to learn shrinks by the rate in each round, so about 4 / rate
-        # rounds show the stop; a curve still falling then gets all rounds.
         lr, depth = setting
-        for rounds in (min(max_rounds, math.ceil(4 / lr)), max_rounds):
-            m = duration_pipeline(lr, depth, rounds).fit(fit_rows)
-            keep = early_stop_rounds(_training_losses(m, fit_rows), MIN_PROGRESS_BY_RATE * lr)
-            if keep or rounds == max_rounds:
-                return _staged_losses(m, held, "absolute")[(keep or rounds) - 1]
+        model = duration_pipeline(lr, depth, trial_rounds(lr, max_rounds)).fit(fit_rows)
+        error = F.avg(F.abs(F.col("predicted_log_duration") - F.col(LABEL)))
+        return model.transform(held).agg(error).first()[0]
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         maes = list(pool.map(run, settings))

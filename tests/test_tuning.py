@@ -2,10 +2,14 @@
 
 import os
 
-from spokewise.plans.model import stratified_tuning_sample, tune
+from spokewise.plans.model import stratified_tuning_sample, trial_rounds, tune
 
 
 def test_one_trial_wins(spark, data_dir):
     trials = tune(stratified_tuning_sample(spark, os.path.join(data_dir, "sf0.001")), trials=2, max_rounds=4).collect()
     assert [t["trial_id"] for t in trials] == [1, 2]
     assert [t["mae"] for t in trials if t["is_optimal"]] == [min(t["mae"] for t in trials)]
+
+
+def test_slow_learners_get_more_rounds():
+    assert [trial_rounds(rate) for rate in (0.2, 0.1, 0.05, 0.03, 0.01)] == [15, 30, 60, 100, 100]
