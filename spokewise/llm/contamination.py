@@ -1,14 +1,16 @@
 """Benchmark passages in documents, found by latent semantic retrieval.
 
 Items and windows of documents are TF-IDF vectors over the benchmark's words. A
-randomised SVD of passages gives a latent space in which windows are compared
-with items; what comes close is then checked word by word. A passage counts as
-leaked when most of the item's words appear in order, or, for a paraphrase, when
-a good part does and the words of its answer are there too.
+randomised SVD of passages gives a latent space in which stretches of text are
+compared with items. An item is then checked word by word where a stretch covers
+as much of its vector as any leak must, whatever words stand around it. A passage
+counts as leaked when most of the item's words appear in order, or, for a
+paraphrase, when a good part does and the words of its answer are there too.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -21,6 +23,10 @@ from pyspark.sql import functions as F
 from spokewise.llm.texts import SLICE_BYTES, WORD_BYTES, Spans, Texts, hashed_share, keep_texts, read_table
 
 WINDOW, STRIDE = 32, 16
+#: Words of a stretch compared with the items, and from one stretch to the next.
+STRETCH, STEP = 128, 64
+#: Part of a leak's least cover that the latent space is sure to keep.
+KEPT_COVER = 0.9
 #: Shares of an item's words, in order, that make a copy and, with the answer's words, a paraphrase.
 COPY_FROM, PARAPHRASE_FROM, ANSWER_FROM = 0.8, 0.6, 0.8
 #: Items with fewer words count only when the words stand side by side.
@@ -47,12 +53,12 @@ class Index:
     idf: np.ndarray
     rarest: float
     likeness: np.ndarray
-    nearest: np.ndarray
+    least: np.ndarray
 
     @cached_property
     def gain(self) -> np.ndarray:
-        """The most that each word, and last a word outside the vocabulary, can add to the product with an item."""
-        return np.append(self.idf[:-1] * self.likeness.max(axis=1).clip(0), 0)
+        """The most that each word, and last a word outside the vocabulary, can add to a product as a share of the item's least."""
+        return np.append(self.idf[:-1] * (self.likeness / self.least).max(axis=1).clip(0), 0)
 
     def places(self, words: np.ndarray) -> np.ndarray:
         """Place of each word in the vocabulary, or its length for others."""
@@ -123,12 +129,36 @@ def latent_space(passages: DataFrame, items: np.ndarray, rank: int, rounds: int
     return basis
 
 
-def windows_of(words: Spans) -> tuple[np.ndarray, np.ndarray]:
+def windows_of(words: Spans, size: int = WINDOW, step: int = STRIDE) -> tuple[np.ndarray, np.ndarray]:
     """First and last word (exclusive) of overlapping windows, none across two texts."""
-    n = -(-words.per_text // STRIDE)
+    n = -(-words.per_text // step)
     first = np.repeat(words.first[:-1], n)
-    starts = first + STRIDE * (np.arange(len(first)) - np.repeat(np.cumsum(n) - n, n))
-    return starts, np.minimum(starts + WINDOW, np.repeat(words.first[1:], n))
+    starts = first + step * (np.arange(len(first)) - np.repeat(np.cumsum(n) - n, n))
+    return starts, np.minimum(starts + size, np.repeat(words.first[1:], n))
+
+
+def least_cover(item: Item, weights: np.ndarray) -> float:
+    """Least share of an item's squared vector that lies in some stretch of a passage which counts as leaked.
+
+    `weights` has the weight of each of the item's words. The words that a leak
+    may lack are taken to be the heaviest, and a long item to be spread evenly
+    over the stretches that it needs.
+    """
+    def lightest(squares: np.ndarray, n: int) -> float:
+        return float(np.sort(squares)[:max(0, n)].sum())
+
+    words, first, place, times = np.unique(item.words, return_index=True, return_inverse=True, return_counts=True)
+    squares = weights[first].astype(float) ** 2
+    each, n = (squares / times)[place], len(item.words)
+    least = total = float(squares.sum())
+    if n >= SHORT_ITEM:
+        least = lightest(each, math.ceil(COPY_FROM * n - 1e-9))
+        if len(item.answer):
+            answer, said = np.isin(words, item.answer), np.isin(item.words, item.answer)
+            needed, lacking = math.ceil(PARAPHRASE_FROM * n - 1e-9), len(item.answer) - int(answer.sum())
+            answered = lightest(squares[answer], math.ceil(ANSWER_FROM * len(item.answer) - 1e-9) - lacking)
+            least = min(least, max(lightest(each, needed), answered + lightest(each[~said], needed - int(said.sum()))))
+    return least / max(total, 1e-9) / math.ceil((n + STEP - 1) / STRETCH)
 
 
 def build_index(docs: DataFrame, items: list[Item], sample_docs: int = 500) -> Index:
@@ -151,12 +181,13 @@ def build_index(docs: DataFrame, items: list[Item], sample_docs: int = 500) -> I
     for i, item in enumerate(items):
         at = np.searchsorted(vocabulary, np.unique(item.words))
         vectors[i, at] = idf[at]
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
+    vectors /= lengths[:, None]
     basis = latent_space(sample, vectors, len(items) + SPARE_RANK)
-    size = np.array([len(item.words) for item in items])
-    # An item within a window, or a window within an item, shares about this part of the longer one.
-    expected = np.sqrt(np.minimum(size, WINDOW) / np.maximum(size, WINDOW))
-    return Index(items, vocabulary, np.append(idf, np.float32(np.log(n + 2))), float(np.log(n + 2)), basis @ (basis.T @ vectors.T), expected / 2)
+    # A stretch's product with an item of unit length is the share of the item that it covers, times the item's length.
+    cover = np.array([least_cover(item, idf[np.searchsorted(vocabulary, item.words)]) for item in items])
+    least = np.maximum(KEPT_COVER * cover * lengths, 1e-9).astype(np.float32)
+    return Index(items, vocabulary, np.append(idf, np.float32(np.log(n + 2))), float(np.log(n + 2)), basis @ (basis.T @ vectors.T), least)
 
 
 def words_in_order(a: np.ndarray, b: np.ndarray) -> int:
@@ -186,26 +217,33 @@ def leaks_in(texts: Texts, index: Index) -> dict[tuple[int, int], tuple[float, f
     words = words_of(texts)
     at = index.places(words.hashes)
     known = at < len(index.vocabulary)
-    # No item gains more from a word than this, so most windows need no comparison. A word said again at once adds no length.
-    gain, squares = index.gain[at], index.idf[at].astype(float) ** 2
-    for gap in (1, 2):
-        squares[gap:][words.hashes[gap:] == words.hashes[:-gap]] = 0
-    gains, lengths = (np.concatenate([[0.0], np.cumsum(x)]) for x in (gain, squares))
-    starts, ends = windows_of(words)
-    within = gains[ends] - gains[starts] >= index.nearest.min() * np.sqrt(lengths[ends] - lengths[starts])
-    found: dict[tuple[int, int], tuple[float, float]] = {}
-    for start, end in zip(starts[within].tolist(), ends[within].tolist()):
+    # No item gains more from a word than this, so a stretch with too little needs no comparison.
+    gains = np.concatenate([[0.0], np.cumsum(index.gain[at], dtype=float)])
+    starts, ends = windows_of(words, STRETCH, STEP)
+    within = gains[ends] - gains[starts] >= 1 - 1e-4
+
+    def passage(start: int, end: int, i: int) -> np.ndarray:
+        row, around = int(words.rows[start]), len(index.items[i].words)
+        return words.hashes[max(int(words.first[row]), start - around):min(int(words.first[row + 1]), end + around)]
+
+    def cosine(start: int, end: int, i: int) -> float:
         inside = np.unique(at[start:end][known[start:end]])
         others = len(np.unique(words.hashes[start:end][~known[start:end]]))
         weights = index.idf[inside]
-        cosines = weights @ index.likeness[inside] / max(1e-9, float(np.sqrt(weights @ weights + others * index.rarest ** 2)))
-        row = int(words.rows[start])
-        for i in np.flatnonzero(cosines >= index.nearest).tolist():
-            around = len(index.items[i].words)
-            passage = words.hashes[max(int(words.first[row]), start - around):min(int(words.first[row + 1]), end + around)]
-            best = found.get((row, i), (0.0, 0.0))
-            if best[1] < 1 and (share := share_leaked(index.items[i], passage)) > 0:
-                found[row, i] = max(best[0], float(cosines[i])), max(best[1], share)
+        return float(weights @ index.likeness[inside, i] / max(1e-9, float(np.sqrt(weights @ weights + others * index.rarest ** 2))))
+
+    found: dict[tuple[int, int], tuple[float, float]] = {}
+    for start, end in zip(starts[within].tolist(), ends[within].tolist()):
+        inside = np.unique(at[start:end][known[start:end]])
+        for i in np.flatnonzero(index.idf[inside] @ index.likeness[inside] >= index.least).tolist():
+            # What the whole stretch lacks, none of its windows has.
+            if not share_leaked(index.items[i], passage(start, end, i)):
+                continue
+            for first in range(start, end, STRIDE):
+                last = min(first + WINDOW, int(words.first[words.rows[start] + 1]))
+                if (share := share_leaked(index.items[i], passage(first, last, i))) > 0:
+                    best = found.get((int(words.rows[start]), i), (0.0, 0.0))
+                    found[int(words.rows[start]), i] = max(best[0], cosine(first, last, i)), max(best[1], share)
     return found
 
 
