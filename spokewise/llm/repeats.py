@@ -1,9 +1,11 @@
 """Lines and sentences that repeat across documents.
 
 Texts are cut into units at line ends and after sentence marks, since a passage
-pasted into a paragraph shares no whole line with its source. Units are
-normalised and grouped by digest over the whole corpus; the earliest occurrence
-stays and the others are removed, with their places in the original text kept.
+pasted into a paragraph shares no whole line with its source. Short units are
+joined with their neighbours, so that lists and short sentences count as well.
+Units are normalised and grouped by digest over the whole corpus; the earliest
+occurrence stays and the others are removed, with their places in the original
+text kept.
 """
 
 from __future__ import annotations
@@ -15,27 +17,78 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm.texts import WORD_BYTES, Texts, byte_class, mix, read_table
+from spokewise.llm.texts import WORD_BYTES, Spans, Texts, byte_class, mix, read_table
 from spokewise.session import scratch_path
 
-#: Units with fewer words repeat by chance, so they are never removed.
+#: Passages with fewer words repeat by chance, so they are never removed.
 LEAST_WORDS = 7
 SENTENCE_ENDS = (ord("\n"), ord("."), ord("!"), ord("?"))
 NOT_END = ~byte_class(*((c, c) for c in SENTENCE_ENDS))
+#: Full stops, exclamation and question marks of East Asian scripts.
+WIDE_ENDS = np.array([ord(c) for c in "\u3002\uff01\uff0e\uff1f\uff61"])
+#: Scripts without spaces between words: first and last code point, and characters that count as a word.
+UNSPACED = [(0x0E00, 0x0EFF, 4), (0x1000, 0x109F, 4), (0x1780, 0x17FF, 4), (0x3040, 0x30FF, 2), (0x3400, 0x9FFF, 2), (0xF900, 0xFAFF, 2), (0x20000, 0x3FFFF, 2)]
+#: A word's length is counted in quarters.
+QUARTERS = 4
+
+
+def words_and_units(texts: Texts) -> tuple[Spans, np.ndarray, Spans]:
+    """Words, the length of each in quarters of a word, and units between sentence ends.
+
+    In scripts without spaces each character stands as a word of its own, and
+    Thai and its kin, which have no full stop, end a unit at a space.
+    """
+    data = texts.lower.data
+    at = np.flatnonzero(data >= 0xE0)
+    lead, second, third = (data[at + i].astype(np.int64) for i in range(3))
+    code = (lead & 15) << 12 | (second & 63) << 6 | third & 63
+    wide = lead >= 0xF0
+    code[wide] = (code[wide] & 0x7FFF) << 6
+    per_word = np.zeros(len(at), np.int64)
+    for low, high, n in UNSPACED:
+        per_word[(code >= low) & (code <= high)] = n
+    ends = at[np.isin(code, WIDE_ENDS)]
+    after = at[per_word == 4] + 3
+    after = after[after < len(data)]
+    after = after[data[after] == ord(" ")]
+    if len(ends) or len(after):
+        data = data.copy()
+        data[np.concatenate([ends, ends + 1, ends + 2, after])] = ord("\n")
+    marked = Texts(data, texts.offsets)
+    words, units = marked.spans(WORD_BYTES), marked.spans(NOT_END)
+    alone = per_word > 0
+    if not alone.any():
+        return words, np.full(len(words), QUARTERS), units
+    starts, stops = at[alone], at[alone] + 3 + wide[alone]
+    split = Spans(marked, np.union1d(words.starts, np.concatenate([starts, np.setdiff1d(stops, words.ends)])),
+                  np.union1d(words.ends, np.concatenate([stops, np.setdiff1d(starts, words.starts)])))
+    lengths = np.full(len(split), QUARTERS)
+    lengths[np.searchsorted(split.starts, starts)] = QUARTERS // per_word[alone]
+    return split, lengths, units
 
 
 def units_of(texts: Texts, least_words: int = LEAST_WORDS) -> dict[str, np.ndarray]:
     """Row, byte place and 128-bit digest of each unit with enough words.
 
-    The digest covers the words alone: ASCII case, punctuation and white space
-    don't count.
+    A shorter unit is joined with as many of those after it as it takes, and
+    again with those before it. So any passage of whole units that is long enough
+    is covered, whatever stands around it. The digest covers the words alone:
+    ASCII case, punctuation and white space don't count.
     """
-    words = texts.lower.spans(WORD_BYTES)
-    units = texts.spans(NOT_END)
+    words, lengths, units = words_and_units(texts)
     first = np.searchsorted(words.starts, units.starts)
     after = np.searchsorted(words.starts, units.ends)
-    enough = after - first >= least_words
-    first, after = first[enough], after[enough]
+    filled = after > first
+    first, after, rows, ends = first[filled], after[filled], units.rows[filled], units.ends[filled]
+    reached = np.concatenate([[0], np.cumsum(lengths)])
+    before, through, each = reached[first], reached[after], np.arange(len(first))
+    last = np.searchsorted(through, before + QUARTERS * least_words)
+    start = np.searchsorted(before, through - QUARTERS * least_words, "right") - 1
+    spans = np.concatenate([np.stack([each, last]), np.stack([start, each])], axis=1)
+    spans = spans[:, (spans[0] >= 0) & (spans[1] < len(first))]
+    spans = spans[:, rows[spans[0]] == rows[spans[1]]]
+    begin, end = np.divmod(np.unique(spans[0] * len(first) + spans[1]), max(1, len(first)))
+    first, after, rows, ends = first[begin], after[end], rows[begin], ends[end]
     digests = []
     for factor in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F):
         # A running sum of word hashes, each weighted by its place, gives every unit's hash by one difference.
@@ -43,8 +96,7 @@ def units_of(texts: Texts, least_words: int = LEAST_WORDS) -> dict[str, np.ndarr
         down = np.cumprod(np.full(len(words) + 1, pow(factor, -1, 1 << 64), np.uint64))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes * up)])
         digests.append(mix((sums[after] - sums[first]) * down[first]).view(np.int64))
-    rows = units.rows[enough]
-    return {"row": rows, "start": words.starts[first] - texts.offsets[rows], "end": units.ends[enough] - texts.offsets[rows], "digest": digests[0], "check": digests[1]}
+    return {"row": rows, "start": words.starts[first] - texts.offsets[rows], "end": ends - texts.offsets[rows], "digest": digests[0], "check": digests[1]}
 
 
 def text_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -65,15 +117,16 @@ def repeated_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     """Units that occur earlier in the corpus: `doc_id`, `start`, `end`, and `kept_doc_id` with the occurrence that stays.
 
     The earliest occurrence is the one with the smallest document id, then the
-    smallest place. Repeats within one document count too. Null texts have none.
+    smallest place. Repeats within one document count too, unless they overlap
+    the occurrence that stays. Units of one document may overlap. Null texts have none.
     """
     spark = docs.sparkSession
     home = scratch_path(spark, "repeats")
     text_units(docs, least_words).write.parquet(f"{home}/units")
     units = spark.read.parquet(f"{home}/units")
-    kept = (units.groupBy("digest", "check").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("kept"))
+    kept = (units.groupBy("digest", "check").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "end")).alias("kept"))
             .filter("n > 1").select("digest", "check", "kept"))
-    return (units.join(kept, ["digest", "check"]).filter(~F.struct("doc_id", "start").eqNullSafe(F.col("kept")))
+    return (units.join(kept, ["digest", "check"]).filter(~(F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("start") < F.col("kept.end"))))
             .select("doc_id", "start", "end", F.col("kept.doc_id").alias("kept_doc_id")))
 
 
@@ -89,11 +142,17 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for text, removed in zip(batch.column(1).cast(pa.large_binary()).to_pylist(), batch.column(2).to_pylist()):
+            texts, spans = [], []
+            for text, found in zip(batch.column(1).cast(pa.large_binary()).to_pylist(), batch.column(2).to_pylist()):
+                removed, reached = [], 0
+                for span in found:
+                    if span["end"] > reached:
+                        removed.append(span | {"start": max(span["start"], reached)})
+                        reached = span["end"]
+                spans.append(removed)
                 ends = [0, *(s["end"] for s in removed)]
                 texts.append(b"".join(text[a:b] for a, b in zip(ends, [*(s["start"] for s in removed), len(text)])).decode())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts), batch.column(2)], ["doc_id", "text", "removed"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts), pa.array(spans, batch.column(2).type)], ["doc_id", "text", "removed"])
 
     return (docs.select("doc_id", "text").join(spans, "doc_id")
             .mapInArrow(cut, f"doc_id {kind}, text string, removed array<struct<start:bigint,end:bigint,kept_doc_id:{kind}>>"))
