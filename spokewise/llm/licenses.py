@@ -1,9 +1,10 @@
-"""Licence notices and references in texts, by ordered signature rules.
+"""Licence texts, notices and references in texts, by ordered signature rules.
 
-Each licence has a hand-written pattern for its name; each form of reference (a
-tag, a grant, a title, a bare mention) wraps it, which gives some 250 rules. A
-rule runs only on texts that hold a keyword of its form and one of its licence. Where detections overlap,
-a stronger form wins over one that lies inside it.
+Sentences of the licences' own texts and notices have a rule each. Besides, each
+licence has a hand-written pattern for its name; each form of reference (a tag, a
+grant, a title, a bare mention) wraps it, which gives some 400 rules more. A rule
+runs only on texts that hold a keyword of its form and one of its licence. Where
+detections overlap, a stronger form wins over one that lies inside it.
 """
 
 from __future__ import annotations
@@ -26,12 +27,18 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Label, words of which a text must hold one, and pattern of the name in lower-case text.
+#: What stands before a version (`{v}` in names), and no version at all (`{any}`).
+VERSION = r"(?: licen[cs]e)?(?:,?[- ])?(?:\(?(?:version |v\.? ?))?"
+UNVERSIONED = rf"(?!{VERSION}\d)"
+#: White space, and the comment marks that begin a line of a notice in source code.
+GAP = r"(?:\s[\s*#/;>|%]*)"
+
+#: Label, words of which a text must hold one, and pattern of the name in lower-case text. A space stands for any gap.
 LICENSES = [
     ("mit", "mit expat", r"(?:the )?mit|expat"),
     ("mit-0", "mit", r"mit[- ]0|mit no attribution"),
-    ("apache-1.1", "apache", r"apache(?: software)?(?: license)?,?[- ](?:version |v)?1\.1"),
-    ("apache-2", "apache", r"apache(?: software)?(?: license)?,?[- ](?:version |v)?2(?:\.0)?"),
+    ("apache-1.1", "apache", r"apache(?: software)?(?: license)?{v}1\.1"),
+    ("apache-2", "apache", r"apache(?: software)?(?: license)?{v}2(?:\.0)?"),
     ("bsd-2-clause", "bsd freebsd", r"(?:bsd[- ]2[- ]clause|2[- ]clause bsd|simplified bsd|freebsd)"),
     ("bsd-3-clause", "bsd", r"(?:bsd[- ]3[- ]clause|3[- ]clause bsd|(?:new|modified|revised) bsd)"),
     ("bsd-4-clause", "bsd", r"(?:bsd[- ]4[- ]clause|4[- ]clause bsd|original bsd)"),
@@ -40,28 +47,38 @@ LICENSES = [
     ("zlib", "zlib", r"zlib(?:/libpng)?"),
     ("unlicense", "unlicense", r"unlicense"),
     ("wtfpl", "wtfpl what", r"wtfpl|do what the f\S+ you want to"),
-    ("gpl", "gnu", r"gnu general public|gnu gpl"),
-    ("gpl-1.0", "gpl general", r"(?:gnu )?(?:gpl|general public licen[cs]e),?[- ](?:version |v)?1(?:\.0)?"),
-    ("gpl-2.0", "gpl general", r"(?:gnu )?(?:gpl|general public licen[cs]e),?[- ](?:version |v)?2(?:\.0)?"),
-    ("gpl-3.0", "gpl general", r"(?:gnu )?(?:gpl|general public licen[cs]e),?[- ](?:version |v)?3(?:\.0)?"),
-    ("lgpl-2.0", "lgpl library", r"(?:gnu )?(?:lgpl|library general public licen[cs]e),?[- ](?:version |v)?2(?:\.0)?(?!\.1)"),
-    ("lgpl-2.1", "lgpl lesser", r"(?:gnu )?(?:lgpl|lesser general public licen[cs]e),?[- ](?:version |v)?2\.1"),
-    ("lgpl-3.0", "lgpl lesser", r"(?:gnu )?(?:lgpl|lesser general public licen[cs]e),?[- ](?:version |v)?3(?:\.0)?"),
-    ("agpl-3.0", "agpl affero", r"(?:gnu )?(?:agpl|affero general public licen[cs]e),?[- ](?:version |v)?3(?:\.0)?"),
-    ("gfdl-1.1", "gfdl gnu", r"(?:gfdl|gnu free documentation licen[cs]e),?[- ](?:version |v)?1\.1"),
-    ("gfdl-1.2", "gfdl gnu", r"(?:gfdl|gnu free documentation licen[cs]e),?[- ](?:version |v)?1\.2"),
-    ("gfdl-1.3", "gfdl gnu", r"(?:gfdl|gnu free documentation licen[cs]e),?[- ](?:version |v)?1\.3"),
-    ("mpl-1.1", "mpl mozilla", r"(?:mpl|mozilla public licen[cs]e),?[- ](?:version |v)?1\.1"),
-    ("mpl-2.0", "mpl mozilla", r"(?:mpl|mozilla public licen[cs]e),?[- ](?:version |v)?2(?:\.0)?"),
-    ("epl-1.0", "epl eclipse", r"(?:epl|eclipse public licen[cs]e),?[- ](?:version |v)?1(?:\.0)?"),
-    ("epl-2.0", "epl eclipse", r"(?:epl|eclipse public licen[cs]e),?[- ](?:version |v)?2(?:\.0)?"),
+    ("apache", "apache", r"apache(?: software)?{any}"),
+    ("bsd", "bsd", r"bsd(?![- ]\d)"),
+    ("gpl", "gpl general", r"(?:gnu )?(?:gpl|general public){any}"),
+    ("lgpl", "lgpl lesser library", r"(?:gnu )?(?:lgpl|(?:lesser|library) general public){any}"),
+    ("agpl", "agpl affero", r"(?:gnu )?(?:agpl|affero general public){any}"),
+    ("gfdl", "gfdl documentation", r"gfdl{any}|(?:gnu )?free documentation{any}"),
+    ("mpl", "mpl mozilla", r"(?:mpl|mozilla public){any}"),
+    ("epl", "epl eclipse", r"(?:epl|eclipse public){any}"),
+    ("cddl", "cddl common", r"(?:cddl|common development and distribution){any}"),
+    ("eupl", "eupl european", r"(?:eupl|european union public){any}"),
+    ("artistic", "artistic", r"artistic{any}"),
+    ("gpl-1.0", "gpl general", r"(?:gnu )?(?:gpl|general public licen[cs]e){v}1(?:\.0)?"),
+    ("gpl-2.0", "gpl general", r"(?:gnu )?(?:gpl|general public licen[cs]e){v}2(?:\.0)?"),
+    ("gpl-3.0", "gpl general", r"(?:gnu )?(?:gpl|general public licen[cs]e){v}3(?:\.0)?"),
+    ("lgpl-2.0", "lgpl library", r"(?:gnu )?(?:lgpl|library general public licen[cs]e){v}2(?:\.0)?(?!\.1)"),
+    ("lgpl-2.1", "lgpl lesser", r"(?:gnu )?(?:lgpl|lesser general public licen[cs]e){v}2\.1"),
+    ("lgpl-3.0", "lgpl lesser", r"(?:gnu )?(?:lgpl|lesser general public licen[cs]e){v}3(?:\.0)?"),
+    ("agpl-3.0", "agpl affero", r"(?:gnu )?(?:agpl|affero general public licen[cs]e){v}3(?:\.0)?"),
+    ("gfdl-1.1", "gfdl gnu", r"(?:gfdl|gnu free documentation licen[cs]e){v}1\.1"),
+    ("gfdl-1.2", "gfdl gnu", r"(?:gfdl|gnu free documentation licen[cs]e){v}1\.2"),
+    ("gfdl-1.3", "gfdl gnu", r"(?:gfdl|gnu free documentation licen[cs]e){v}1\.3"),
+    ("mpl-1.1", "mpl mozilla", r"(?:mpl|mozilla public licen[cs]e){v}1\.1"),
+    ("mpl-2.0", "mpl mozilla", r"(?:mpl|mozilla public licen[cs]e){v}2(?:\.0)?"),
+    ("epl-1.0", "epl eclipse", r"(?:epl|eclipse public licen[cs]e){v}1(?:\.0)?"),
+    ("epl-2.0", "epl eclipse", r"(?:epl|eclipse public licen[cs]e){v}2(?:\.0)?"),
     ("edl-1.0", "eclipse", r"eclipse distribution licen[cs]e"),
-    ("cddl-1.0", "cddl common", r"(?:cddl|common development and distribution licen[cs]e),?[- ](?:version |v)?1(?:\.0)?"),
+    ("cddl-1.0", "cddl common", r"(?:cddl|common development and distribution licen[cs]e){v}1(?:\.0)?"),
     ("cpl-1.0", "common", r"common public licen[cs]e"),
-    ("eupl-1.1", "eupl european", r"(?:eupl|european union public licen[cs]e),?[- ](?:version |v)?1\.1"),
-    ("eupl-1.2", "eupl european", r"(?:eupl|european union public licen[cs]e),?[- ](?:version |v)?1\.2"),
-    ("artistic-1.0", "artistic", r"artistic(?: license)?,?[- ](?:version |v)?1(?:\.0)?"),
-    ("artistic-2.0", "artistic", r"artistic(?: license)?,?[- ](?:version |v)?2(?:\.0)?"),
+    ("eupl-1.1", "eupl european", r"(?:eupl|european union public licen[cs]e){v}1\.1"),
+    ("eupl-1.2", "eupl european", r"(?:eupl|european union public licen[cs]e){v}1\.2"),
+    ("artistic-1.0", "artistic", r"artistic(?: license)?{v}1(?:\.0)?"),
+    ("artistic-2.0", "artistic", r"artistic(?: license)?{v}2(?:\.0)?"),
     ("bsl-1.0", "boost bsl", r"boost software|bsl[- ]1\.0"),
     ("busl-1.1", "business busl", r"business source|busl[- ]1\.1"),
     ("sspl-1.0", "server sspl", r"server side public|sspl[- ]1(?:\.0)?"),
@@ -74,21 +91,64 @@ LICENSES = [
     ("pddl-1.0", "dedication pddl", r"public domain dedication and license|pddl[- ]1\.0"),
     ("cc0", "cc0 creative", r"cc0(?:[- ]1\.0)?|creative commons zero"),
     ("cc-by", "cc creative", r"cc[- ]by(?![- ](?:sa|nc|nd))|creative commons attribution(?![- ](?:share|non|no))"),
-    ("cc-by-sa", "cc", r"cc[- ]by[- ]sa"),
-    ("cc-by-nd", "cc", r"cc[- ]by[- ]nd"),
-    ("cc-by-nc", "cc", r"cc[- ]by[- ]nc(?![- ](?:sa|nd))"),
-    ("cc-by-nc-sa", "cc", r"cc[- ]by[- ]nc[- ]sa"),
-    ("cc-by-nc-nd", "cc", r"cc[- ]by[- ]nc[- ]nd"),
+    ("cc-by-sa", "cc creative", r"cc[- ]by[- ]sa|creative commons attribution[- ]share[- ]?alike"),
+    ("cc-by-nd", "cc creative", r"cc[- ]by[- ]nd|creative commons attribution[- ]no[- ]?deriv(?:ative)?s"),
+    ("cc-by-nc", "cc creative", r"cc[- ]by[- ]nc(?![- ](?:sa|nd))|creative commons attribution[- ]non[- ]?commercial(?![- ](?:share|no))"),
+    ("cc-by-nc-sa", "cc creative", r"cc[- ]by[- ]nc[- ]sa|creative commons attribution[- ]non[- ]?commercial[- ]share[- ]?alike"),
+    ("cc-by-nc-nd", "cc creative", r"cc[- ]by[- ]nc[- ]nd|creative commons attribution[- ]non[- ]?commercial[- ]no[- ]?deriv(?:ative)?s"),
     ("public-domain", "domain", r"public domain"),
 ]
 
+#: Names that also mean something else, so that "under" before them is not enough.
+AMBIGUOUS = {"mit", "isc", "zlib", "apache", "apache-1.1", "apache-2", "artistic", "postgresql", "openssl", "bsl-1.0", "busl-1.1", "sspl-1.0", "psf-2.0", "cpl-1.0", "ofl-1.1", "odbl-1.0", "public-domain"}
+
 #: Forms of reference, strongest first: words of which a text must hold one, pattern around the name, confidence.
 FORMS = [
     ("spdx", r"spdx-license-identifier:\s*(?:{name})(?:-only|-or-later)?\b", 1.0),
-    ("under", r"\b(?:licensed|released|distributed|published|available|provided)\s+under\s+(?:the\s+)?(?:terms\s+of\s+(?:the\s+)?)?(?:{name})(?:,? (?:version |v)?\d(?:\.\d)?)?(?:\s+licen[cs]e)?\b", 0.95),
-    ("under", r"\bunder\s+(?:the\s+)?(?:{name})(?:\s+licen[cs]e)\b", 0.9),
-    ("license licence", r"\b(?:{name})\s+licen[cs]e\b", 0.8),
+    ("under", r"\b(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms of (?:the )?)?(?:{name})(?:,? (?:version |v)?\d(?:\.\d)?)?(?: licen[cs]e)?\b", 0.95),
+    ("under", r"\bunder (?:the )?(?:{name}) licen[cs]e\b", 0.9),
+    ("license licence", r"\b(?:{name}) licen[cs]e\b", 0.8),
     ("license licence", r"\blicen[cs]e\s*[:=]\s*[\"']?(?:{name})\b", 0.8),
+    ("license licence", r"\b(?:{name})\b(?<=licen[cs]e\W{1,5}(?:version\W{1,3}|v\.?\s?)?\d(?:\.\d)?)", 0.8),
+]
+#: The form for names that mean nothing else.
+UNDER = ("under", r"\bunder (?:the )?(?:terms of (?:the )?)?(?:{name})\b", 0.8)
+
+#: Label, sentence of the licence's text or notice, and pattern of what must follow. Only the words of a sentence count.
+SENTENCES = [
+    ("mit", "permission is hereby granted free of charge", r"(?!\W+to\W+any\W+person\W+(?:or\W+organi[sz]ation|obtaining\W+a\W+copy\W+of\W+the\W+font))(?!(?s:.{0,700}?)furnished\W+to\W+do\W+so\W+the\W+software\W+is\W+provided)"),
+    ("mit-0", "persons to whom the software is furnished to do so the software is provided as is", ""),
+    ("bsl-1.0", "permission is hereby granted free of charge to any person or", r"\W+organi[sz]ation"),
+    ("ofl-1.1", "permission is hereby granted free of charge to any person obtaining a copy of the font software", ""),
+    ("bsd", "redistribution and use in source and binary forms", ""),
+    ("bsd-3-clause", "may be used to endorse or promote products derived from this software without specific prior written permission", ""),
+    ("bsd-4-clause", "all advertising materials mentioning features or use of this software must display the following", ""),
+    ("isc", "permission to use copy modify and", r"(?:\W+or)?\W+distribute\W+this\W+software\W+for\W+any\W+purpose\W+with\W+or\W+without\W+fee\W+is\W+hereby\W+granted(?!\W+the\W+software)"),
+    ("0bsd", "distribute this software for any purpose with or without fee is hereby granted the software", ""),
+    ("postgresql", "distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted", ""),
+    ("zlib", "altered source versions must be plainly marked as such", ""),
+    ("unlicense", "this is free and unencumbered software released into the public domain", ""),
+    ("wtfpl", "copies of this license document and changing it is allowed as long as the name is changed", ""),
+    ("apache-2", "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis", ""),
+    ("gpl-2.0", "under the terms of the gnu general public license as published by the free software foundation", r"\W+(?:either\W+)?version\W+2\b"),
+    ("gpl-3.0", "under the terms of the gnu general public license as published by the free software foundation", r"\W+(?:either\W+)?version\W+3\b"),
+    ("lgpl-2.1", "under the terms of the gnu lesser general public license as published by the free software foundation", r"\W+(?:either\W+)?version\W+2\.1\b"),
+    ("lgpl-3.0", "under the terms of the gnu lesser general public license as published by the free software foundation", r"\W+(?:either\W+)?version\W+3\b"),
+    ("agpl-3.0", "under the terms of the gnu affero general public license as published by the free software foundation", r"\W+(?:either\W+)?version\W+3\b"),
+    ("gpl-2.0", "the gnu general public license is intended to guarantee your freedom to share and change free software", ""),
+    ("gpl-3.0", "the gnu general public license is a free copyleft license for software and other kinds of works", ""),
+    ("agpl-3.0", "the gnu affero general public license is a free copyleft license for software and other kinds of works", ""),
+    ("lgpl-2.1", "this is the first released version of the lesser gpl", ""),
+    ("lgpl-3.0", "this version of the gnu lesser general public license incorporates the terms and conditions of version 3", ""),
+    ("gfdl", "the purpose of this license is to make a manual textbook or other functional and useful document free", ""),
+    ("mpl-1.1", "the contents of this file are subject to the mozilla public license version 1 1", ""),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", ""),
+    ("epl", "the accompanying program is provided under the terms of this eclipse public license", ""),
+    ("cddl", "the contents of this file are subject to the terms of the common development and distribution license", ""),
+    ("artistic-1.0", "the intent of this document is to state the conditions under which a package may be copied", ""),
+    ("artistic-2.0", "this license establishes the terms under which a given free software package may be copied", ""),
+    ("openssl", "this product includes software developed by the openssl project", ""),
+    ("cc0", "the person who associated a work with this deed has dedicated the work to the public domain", ""),
 ]
 
 
@@ -118,8 +178,24 @@ class Detection:
 @lru_cache(maxsize=1)
 def signature_rules() -> tuple[Rule, ...]:
     """All rules, strongest form first; compiled once in each Python process."""
-    return tuple(Rule(label, rank, (frozenset(keywords.split()), frozenset(words.split())), regex.compile(form.replace("{name}", name)), confidence)
-                 for rank, (keywords, form, confidence) in enumerate(FORMS) for label, words, name in LICENSES)
+    rules = []
+    for label, sentence, rest in SENTENCES:
+        words = sentence.split()
+        rarest = sorted(words, key=len)[-2:]
+        rules.append(Rule(label, 0, (frozenset(rarest[:1]), frozenset(rarest[1:])), regex.compile(rf"\b{r'\W+'.join(words)}\b{rest}"), 1.0))
+    for rank, (keywords, form, confidence) in enumerate([*FORMS, UNDER], 1):
+        for label, words, name in LICENSES:
+            if form != UNDER[1] or label not in AMBIGUOUS:
+                pattern = form.replace("{name}", name).replace("{v}", VERSION).replace("{any}", UNVERSIONED)
+                pattern = pattern.replace("[- ]", f"(?:-|{GAP})").replace(" ", GAP)
+                rules.append(Rule(label, rank, (frozenset(keywords.split()), with_versions(words.split(), label)), regex.compile(pattern), confidence))
+    return tuple(rules)
+
+
+def with_versions(words: list[str], label: str) -> frozenset[str]:
+    """Keywords of a licence, also with the version of its label joined to them, as in gplv3."""
+    version = label.rpartition("-")[2][:1]
+    return frozenset(words + [f"{word}{v}{version}" for word in words for v in ("", "v") if version.isdigit()])
 
 
 def hashes_of(words: list[str]) -> np.ndarray:
