@@ -20,11 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm.texts import SLICE_BYTES, WORD_BYTES, Spans, Texts, hashed_share, keep_texts, read_table
+from spokewise.llm.texts import SLICE_BYTES, WORD_BYTES, Spans, Texts, keep_texts, read_table
+from spokewise.session import scratch_path
 
 WINDOW, STRIDE = 32, 16
 #: Words of a stretch compared with the items, and from one stretch to the next.
 STRETCH, STEP = 128, 64
+#: Words of a passage from which the latent space is learnt.
+PASSAGE = 512
 #: Part of a leak's least cover that the latent space is sure to keep.
 KEPT_COVER = 0.9
 #: Shares of an item's words, in order, that make a copy and, with the answer's words, a paraphrase.
@@ -101,8 +104,8 @@ def document_frequency(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     return out
 
 
-def latent_space(passages: DataFrame, items: np.ndarray, rank: int, rounds: int = 2) -> np.ndarray:
-    """Orthonormal columns that span the main directions of the passages' and items' TF-IDF vectors.
+def latent_space(docs: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, items: np.ndarray, rank: int, rounds: int = 2) -> np.ndarray:
+    """Orthonormal columns that span the main directions of the TF-IDF vectors of all passages in `docs` and of the items.
 
     Randomised SVD: random vectors are multiplied by the passages and back a few
     times. Tasks hold only their part of the passages and return a matrix of
@@ -110,18 +113,27 @@ def latent_space(passages: DataFrame, items: np.ndarray, rank: int, rounds: int
     as all passages together, so that the space keeps what tells them apart.
     """
     basis = np.linalg.qr(np.random.default_rng(7).standard_normal((items.shape[1], min(rank, items.shape[1]))))[0].astype(np.float32)
-    for _ in range(rounds):
+    home = scratch_path(docs.sparkSession, "latent")
+    for step in range(rounds):
         def multiply(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
-            out, squares = np.zeros_like(basis), 0.0
+            weighted, out, squares = idf[:, None] * basis, np.zeros_like(basis), 0.0
             for batch in batches:
-                for words, weights in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                    weights = np.array(weights, np.float32)
-                    out[words] += weights[:, None] * (weights @ basis[words])
-                    squares += float(weights @ weights)
+                for _, texts in Texts.of(batch.column(0)).slices():
+                    words = words_of(texts)
+                    at = np.searchsorted(vocabulary, words.hashes)
+                    known = np.flatnonzero(vocabulary[np.minimum(at, len(vocabulary) - 1)] == words.hashes)
+                    starts, _ = windows_of(words, PASSAGE, PASSAGE)
+                    passage, inside = np.divmod(np.unique((np.searchsorted(starts, known, "right") - 1) * len(vocabulary) + at[known]), len(vocabulary))
+                    squares += float((idf[inside].astype(float) ** 2).sum())
+                    for one in np.split(inside, np.flatnonzero(np.diff(passage)) + 1):
+                        out[one] += weighted[one].sum(axis=0)
+            out *= idf[:, None]
             yield pa.RecordBatch.from_pydict({"squares": [squares], "product": pa.array([out.tobytes()], pa.binary())})
 
         total, squares = np.zeros_like(basis), 0.0
-        for row in passages.mapInArrow(multiply, "squares double, product binary").toLocalIterator():
+        # A local iterator runs one task after another, so the tasks' sums are written first.
+        docs.select("text").mapInArrow(multiply, "squares double, product binary").write.parquet(f"{home}/{step}")
+        for row in docs.sparkSession.read.parquet(f"{home}/{step}").toLocalIterator():
             total += np.frombuffer(row["product"], np.float32).reshape(basis.shape)
             squares += row["squares"]
         weight = max(1.0, squares / max(1e-9, float((items ** 2).sum())))
@@ -161,29 +173,18 @@ def least_cover(item: Item, weights: np.ndarray) -> float:
     return least / max(total, 1e-9) / math.ceil((n + STEP - 1) / STRETCH)
 
 
-def build_index(docs: DataFrame, items: list[Item], sample_docs: int = 500) -> Index:
-    """Word weights over all documents, and the latent space of the items and of passages from about `sample_docs` documents."""
+def build_index(docs: DataFrame, items: list[Item]) -> Index:
+    """Word weights over all documents, and the latent space of the items and of all passages."""
     vocabulary = np.unique(np.concatenate([item.words for item in items]))
     n = docs.count()
     idf = np.log((n + 2) / (document_frequency(docs, vocabulary) + 1)).astype(np.float32)
-
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, texts in Texts.of(batch.column(0)).slices():
-                words = words_of(texts)
-                at = np.searchsorted(vocabulary, words.hashes)
-                at[vocabulary[np.minimum(at, len(vocabulary) - 1)] != words.hashes] = -1
-                sets = [(found := np.unique(at[a:b]))[found >= 0] for a, b in zip(*windows_of(words))]
-                yield pa.RecordBatch.from_pydict({"words": pa.array(sets, pa.list_(pa.int32())), "weights": pa.array([idf[x] for x in sets], pa.list_(pa.float32()))})
-
-    sample = docs.filter(hashed_share(sample_docs / max(1, n))).select("text").mapInArrow(passages, "words array<int>, weights array<float>")
     vectors = np.zeros((len(items), len(vocabulary)), np.float32)
     for i, item in enumerate(items):
         at = np.searchsorted(vocabulary, np.unique(item.words))
         vectors[i, at] = idf[at]
     lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
     vectors /= lengths[:, None]
-    basis = latent_space(sample, vectors, len(items) + SPARE_RANK)
+    basis = latent_space(docs, vocabulary, idf, vectors, len(items) + SPARE_RANK)
     # A stretch's product with an item of unit length is the share of the item that it covers, times the item's length.
     cover = np.array([least_cover(item, idf[np.searchsorted(vocabulary, item.words)]) for item in items])
     least = np.maximum(KEPT_COVER * cover * lengths, 1e-9).astype(np.float32)
