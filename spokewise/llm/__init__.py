@@ -13,4 +13,7 @@ any further columns) and the job that applies it to a folder of tables:
   languages.py      language by rank-order character n-gram profiles
   pieces.py         SentencePiece encoding by a table of prefixes, and decoding
   repeats.py        lines and sentences that repeat across documents
+  privacy.py        personal data, and words that give it away
+  divergence.py     how word use differs between sources
+  conversations.py  repair of conversations' structure
 """

@@ -9,11 +9,11 @@ Everything runs as column expressions: no text leaves the JVM.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokewise.llm.spans import apart_from, let, listed, number_of, replaced, spans_of
 from spokewise.llm.texts import hashed_share, read_table
 
 #: Kinds in the order in which spans that start together are listed.
@@ -29,71 +29,25 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 STATES = len(ALPHABET)
 #: Mean log-likelihood ratio per character pair, in nats, from which a token counts as random.
 RANDOM_FROM = 0.7
-SUM_BLOCK = 256
-
-
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)` with the value computed once, however often `use` names it."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
-def running_sum(values: Column) -> Column:
-    """Sums of the first 0, 1, 2, ... values of a long array.
-
-    An array grows by copying, so sums are built within blocks and then shifted
-    by what the blocks before them add up to.
-    """
-    def sums(array: Column) -> Column:
-        return F.aggregate(array, F.array(F.lit(0).cast("long")), lambda out, x: F.concat(out, F.array(F.element_at(out, -1) + x)))
-
-    def joined(within: Column) -> Column:
-        before = sums(F.transform(within, lambda w: F.element_at(w, -1)))
-        return F.flatten(F.zip_with(within, F.slice(before, 1, F.size(within)), lambda w, add: F.transform(F.slice(w, 1, SUM_BLOCK), lambda x: x + add)))
-
-    blocks = F.sequence(F.lit(0), F.floor(F.size(values) / SUM_BLOCK).cast("int"))
-    return let(F.transform(blocks, lambda b: sums(F.slice(values, b * SUM_BLOCK + 1, F.lit(SUM_BLOCK)))), joined)
-
-
-SPANS = "array<struct<start:bigint,kind:int,end:bigint,match:string>>"
-
-
-def spans_of(text: Column, kind: str, pattern: str) -> Column:
-    """Leftmost matches of a pattern with their places, in code points.
-
-    The lengths of the matches and of the gaps between them give the places,
-    which the regular expression functions of SQL don't return.
-    """
-    def placed(steps: Column) -> Column:
-        before = running_sum(F.transform(steps, lambda s: s["gap"] + s["size"]))
-        return F.zip_with(F.slice(before, 1, F.size(steps)), steps, lambda at, s: F.struct(
-            (at + s["gap"]).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), (at + s["gap"] + s["size"]).alias("end"), s["match"].alias("match")))
-
-    def steps(found: Column) -> Column:
-        return F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(found)), found, lambda gap, match: F.struct(
-            F.char_length(gap).cast("long").alias("gap"), F.char_length(match).cast("long").alias("size"), match.alias("match")))
-
-    found = F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(1))
-    return F.when(text.rlike(pattern), let(let(found, steps), placed)).otherwise(F.array().cast(SPANS))
 
 
 def pattern_spans(text: Column) -> Column:
     """Spans of the three fixed patterns, by start and then in the order of `KINDS`."""
-    assigned = F.filter(spans_of(text, "assign", ASSIGN), lambda s: F.char_length(F.regexp_extract(s["match"], ASSIGN, 1)) >= ASSIGN_LEAST)
-    return F.array_sort(F.concat(assigned, spans_of(text, "access", ACCESS), spans_of(text, "hex", HEX)))
+    assigned = F.filter(spans_of(text, KINDS.index("assign"), ASSIGN), lambda s: F.char_length(F.regexp_extract(s["match"], ASSIGN, 1)) >= ASSIGN_LEAST)
+    return F.array_sort(F.concat(assigned, spans_of(text, KINDS.index("access"), ACCESS), spans_of(text, KINDS.index("hex"), HEX)))
 
 
 def random_spans(text: Column, known: Column, ratios: Column) -> Column:
     """Long tokens apart from the known spans whose characters look random rather than like an identifier."""
-    def state(token: Column, i: Column) -> Column:
-        return F.position(F.substring(token, i, F.lit(1)), F.lit(ALPHABET))
+    def ratio(states: Column) -> Column:
+        pairs = F.zip_with(states, F.slice(states, 2, F.size(states)), lambda a, b: F.element_at(ratios, (a - 1) * STATES + b))
+        return F.aggregate(pairs, F.lit(0.0), lambda total, x: total + F.coalesce(x, F.lit(0.0))) / (F.size(states) - 1)
 
-    def ratio(token: Column) -> Column:
-        pairs = F.sequence(F.lit(1), F.char_length(token) - 1)
-        total = F.aggregate(pairs, F.lit(0.0), lambda a, i: a + F.element_at(ratios, (state(token, i) - 1) * STATES + state(token, i + 1)))
-        return total / (F.char_length(token) - 1)
+    def states(token: Column) -> Column:
+        return F.transform(F.regexp_extract_all(token, F.lit("."), F.lit(0)), lambda c: F.position(c, F.lit(ALPHABET)))
 
-    apart = F.filter(spans_of(text, "random", TOKEN), lambda s: ~F.exists(known, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    return F.filter(apart, lambda s: ratio(s["match"]) >= RANDOM_FROM)
+    apart = apart_from(spans_of(text, KINDS.index("random"), TOKEN), known)
+    return F.filter(apart, lambda s: let(states(s["match"]), ratio) >= RANDOM_FROM)
 
 
 def labelled_tokens(docs: DataFrame, sample_docs: int = 2000) -> DataFrame:
@@ -141,23 +95,10 @@ def with_secrets(docs: DataFrame, ratios: list[float]) -> DataFrame:
             .withColumn("spans", F.array_sort(F.concat("base", random_spans(F.col("text"), F.col("base"), table)))))
 
 
-def listed(spans: str) -> Column:
-    """`kind:start:end` of each span, comma-joined."""
-    names = F.array(*map(F.lit, KINDS))
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
-
-
 def redact_secrets(docs: DataFrame, ratios: list[float], mark: str = "[SECRET]") -> DataFrame:
     """`docs` with each secret in `text` replaced by a mark; overlapping spans share one. Null text stays null."""
-    empty = F.struct(F.lit(0).cast("long").alias("upto"), F.array().cast("array<struct<start:bigint,size:bigint>>").alias("parts"))
-    cut = F.aggregate("spans", empty, lambda a, s: F.struct(
-        F.greatest(a["upto"], s["end"]).alias("upto"),
-        F.when((s["start"] < a["upto"]) & (F.size(a["parts"]) > 0), a["parts"])
-        .otherwise(F.concat(a["parts"], F.array(F.struct(a["upto"].alias("start"), (s["start"] - a["upto"]).alias("size"))))).alias("parts")))
-    kept = F.concat(F.array_join(F.transform("cut.parts", lambda p: F.substring("text", (p["start"] + 1).cast("int"), p["size"].cast("int"))), mark),
-                    F.lit(mark), F.substring("text", (F.col("cut.upto") + 1).cast("int"), F.char_length("text")))
-    clean = F.when(F.size("spans") == 0, F.col("doc.text")).otherwise(kept)
-    return (with_secrets(docs, ratios).withColumn("cut", cut).withColumn("clean", clean)
+    clean = F.when(F.size("spans") == 0, F.col("doc.text")).otherwise(replaced(F.col("text"), F.col("spans"), lambda s: F.lit(mark)))
+    return (with_secrets(docs, ratios).withColumn("clean", clean)
             .select(*(F.col("clean").alias("text") if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns)))
 
 
@@ -166,8 +107,6 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     ratios = train_ratios(labelled_tokens(docs))
 
-    def count(kind: str) -> Column:
-        return F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
-
     return with_secrets(docs, ratios).select(
-        "doc.doc_id", *map(count, KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+        "doc.doc_id", *(number_of("spans", KINDS, kind) for kind in KINDS[:3]), F.sha2(listed("base", KINDS), 256).alias("base_sha256"),
+        listed("spans", KINDS).alias("spans"), number_of("spans", KINDS, "random"))
