@@ -1,6 +1,6 @@
 """Monthly CSV exports of the feature table, and reading them back typed.
 
-The export writes one folder of headed CSV files per start month. Reading
+The export writes a headed CSV file per start month, in a folder of its own. Reading
 back never infers a schema: every file's header is read, files are grouped
 by header, and each group is parsed as text with its own column names, so
 columns are matched by name whatever their order; unknown columns are
@@ -12,11 +12,13 @@ then cast to the declared types: booleans from trimmed, lower-cased
 from __future__ import annotations
 
 import csv
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spokewise import tables
 from spokewise.functions.time import month_label
 from spokewise.plans import features
 from spokewise.schemas import FEATURE_SCHEMA
@@ -27,16 +29,27 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 BOM = "﻿"
 
 
-def export_features_csv(feats: DataFrame, path: str) -> None:
-    """Write `feats` as headed CSV, one `month_label=yyyy-MM` folder per start month.
+#: Rides in one CSV file. Ordinary months fit; a larger one is split, so that no task writes an unbounded file.
+FILE_ROWS = 20_000_000
 
-    Each month stays spread over the tasks that computed it (several part
-    files per folder) rather than being funnelled through one task.
+
+def export_features_csv(feats: DataFrame, path: str, months: Sequence[str] | None = None) -> None:
+    """Write `feats` as one headed CSV for each start month, in a folder `month_label=yyyy-MM`.
+
+    Only the months in `feats`, and those of `months` (which lose their export
+    if they have no rows), are replaced; exports of other months stay.
     """
-    (feats.withColumn("month_label", month_label("started_at"))
-     .write.mode("overwrite").option("header", True)
-     .option("timestampNTZFormat", TIMESTAMP_FORMAT)
-     .partitionBy("month_label").csv(path))
+    feats = feats.withColumn("month_label", month_label("started_at"))
+    files = {r["month_label"]: -(-r["n"] // FILE_ROWS) for r in feats.groupBy("month_label").agg(F.count("*").alias("n")).collect()}
+    split = F.lit(0)
+    for month, n in files.items():
+        if n > 1:
+            split = F.when(F.col("month_label") == month, F.pmod(F.xxhash64("ride_id"), F.lit(n))).otherwise(split)
+    (feats.repartition(F.col("month_label"), split).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .options(**tables.EXACT_CSV).option("timestampNTZFormat", TIMESTAMP_FORMAT).partitionBy("month_label").csv(path))
+    for month in set(months or ()) - set(files):
+        header = feats.sparkSession.createDataFrame([], FEATURE_SCHEMA)
+        header.coalesce(1).write.mode("overwrite").options(**tables.EXACT_CSV).csv(f"{path.rstrip('/')}/month_label={month}")
 
 
 def _csv_files(spark: SparkSession, path: str) -> list[str]:

@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.time import duration_bucket_from_minutes, hour_floor, hour_of, month_label
 from spokewise.plans import features, ingest
+from spokewise.schemas import WEATHER_LOCATIONS
 from spokewise.session import stored
 
-# Weather locations the feature build expects for every hour.
-WEATHER_LOCATIONS = ["uptown", "central", "harbor"]
-
 # Predictors whose values have an order; cells and encoded pairs have none.
 DRIFT_PREDICTORS = [
     "is_member", "is_ebike", "is_weekend", "is_rush_hour", "is_holiday", "hour", "euclidean_dist_m", "dist_ratio", "actual_temp",

@@ -50,20 +50,33 @@ def _blank(c: str) -> Column:
     return F.col(c).isNull() | (F.col(c) == "")
 
 
+def lacks_station() -> Column:
+    return _blank("start_station_id") | _blank("end_station_id")
+
+
 def loadable_rows(rows: DataFrame) -> DataFrame:
     """Archive rows of the primary system with both station ids present."""
-    return rows.where(~is_second_system("entry")
-                      & ~_blank("start_station_id") & ~_blank("end_station_id"))
+    return rows.where(~is_second_system("entry") & ~lacks_station())
+
+
+def archive_range(rows: DataFrame, first: str | None, last: str | None, archive: str = "archive") -> DataFrame:
+    """Rows of the archive months from `first` to `last` ('yyyy-MM'); null leaves that end open."""
+    if first is not None:
+        rows = rows.where(archive_month(archive) >= first)
+    if last is not None:
+        rows = rows.where(archive_month(archive) <= last)
+    return rows
 
 
-def _missing_reason() -> Column:
+def missing_reason() -> Column:
+    """The required values that a row lacks, or an empty string."""
     parts = [F.when(F.col(c).isNull(), F.lit(f"null {c}")) for c in TRIP_REQUIRED]
     return F.concat_ws(", ", *parts)
 
 
 def quarantined_trips(rows: DataFrame) -> DataFrame:
     """Loadable rows that miss a required value, with the reason; they are not loaded."""
-    return (loadable_rows(rows).withColumn("reason", _missing_reason())
+    return (loadable_rows(rows).withColumn("reason", missing_reason())
             .where(F.col("reason") != ""))
 
 
@@ -147,11 +160,7 @@ def ingest_trips(spark: SparkSession, root: str, table_path: str | None = None,
     the reason in a folder beside the table, one for each load.
     """
     path = table_path or scratch_path(spark, "trips")
-    rows = read_raw(spark, root, "trip_rows")
-    if first is not None:
-        rows = rows.where(archive_month("archive") >= first)
-    if last is not None:
-        rows = rows.where(archive_month("archive") <= last)
+    rows = archive_range(read_raw(spark, root, "trip_rows"), first, last)
     quarantined_trips(rows).write.parquet(f"{path.rstrip('/')}_rejected/{uuid.uuid4().hex[:12]}")
     load_trips(spark, rows, path)
     return tables.read_table(spark, path, TRIP_TABLE_SCHEMA).select(*TRIP_COLUMNS, "month_label")

@@ -33,6 +33,9 @@ TRIP_COLUMNS = [
 # Columns a trip row must have to be loaded (besides both station ids).
 TRIP_REQUIRED = ["ride_id", "rideable_type", "started_at", "ended_at", "member_casual"]
 
+#: Where the weather is read.
+WEATHER_LOCATIONS = ["uptown", "central", "harbor"]
+
 STATION_ENTRY = T.StructType([
     T.StructField("station_id", T.StringType()),
     T.StructField("short_name", T.StringType()),

@@ -25,7 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokewise.operators.versions import latest_per_key
-from spokewise.session import checkpoint_root
+from spokewise.session import checkpoint_root, stored
+
+
+#: A header, and text exactly as it is: the CSV writer would otherwise trim it.
+EXACT_CSV = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -108,15 +112,15 @@ def upsert(spark: SparkSession, path: str, schema: T.StructType, source: DataFra
     checkpoint_root(spark)
     ensure_table(spark, path, schema, [partition_col])
     target = read_table(spark, path, schema)
-    source = source.select(*schema.fieldNames())
+    source = stored(source.select(*schema.fieldNames()), "upsert")
     src_keys = source.select(*keys).distinct()
     moved = target.join(src_keys, list(keys), "left_semi").select(partition_col)
     affected = [r[0] for r in source.select(partition_col).union(moved).distinct().collect()]
     if not affected:
         return []
-    stored = target.where(F.col(partition_col).isin(affected)).withColumn("_incoming", F.lit(0))
+    current = target.where(F.col(partition_col).isin(affected)).withColumn("_incoming", F.lit(0))
     incoming = source.withColumn("_incoming", F.lit(1))
-    merged = latest_per_key(stored.unionByName(incoming), keys, order,
+    merged = latest_per_key(current.unionByName(incoming), keys, order,
                             [c for c in schema.fieldNames() if c not in keys])
     merged = merged.select(*schema.fieldNames()).checkpoint()
     replace_partitions(merged, path, partition_col, affected, sort_by)
@@ -127,12 +131,12 @@ def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) ->
     """Overwrite a headed CSV export with a fixed column order."""
     if columns is not None:
         df = df.select(*columns)
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**EXACT_CSV).csv(path)
 
 
 def write_csv_partitioned(df: DataFrame, path: str, by: Sequence[str],
                           sort_by: Sequence[str] = ()) -> None:
     """One headed CSV folder per partition value (dynamic overwrite)."""
     (df.sortWithinPartitions(*by, *sort_by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").option("header", True)
+     .option("partitionOverwriteMode", "dynamic").options(**EXACT_CSV)
      .partitionBy(*by).csv(path))
