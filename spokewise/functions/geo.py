@@ -21,8 +21,8 @@ DEG_TO_RAD = math.pi / 180.0
 # Hexagon edge length in metres for each grid resolution.
 CELL_EDGE_M = {7: 1200.0, 8: 461.0, 9: 174.0}
 
-# Projection origin of the grid (a point in the middle of the service area).
-GRID_ORIGIN = (40.7549, -73.9840)
+# Projection origin of the grid, a round point in the service area.
+GRID_ORIGIN = (40.7, -74.0)
 
 
 def _c(c) -> Column:

@@ -37,7 +37,7 @@ from spokewise.plans.score_reports import (
     duration_report, error_by_bucket, regression_report, sample_predictions,
 )
 from spokewise.schemas import CATEGORICAL_PREDICTORS, LABEL, PREDICTORS
-from spokewise.session import lasting_root, scratch_path
+from spokewise.session import lasting_root, scratch_path, stored
 
 TRAIN_START = dt.datetime(2025, 1, 1)
 TEST_START = dt.datetime(2026, 1, 1)
@@ -54,6 +54,8 @@ FIRST_PROBE_ROUNDS = 16
 # Search space of the tuning trials.
 TUNE_TRIALS = 10
 TUNE_PARALLELISM = 3
+#: Trials that a report lists as the best.
+BEST_TRIALS = 5
 ROWS_PER_TASK = 100_000
 TUNE_MAX_ROUNDS = 100
 # Rounds times learning rate of a trial: at 3, about a twentieth is left to learn.
@@ -260,12 +262,9 @@ def _vector_slots(spark: SparkSession, model: PipelineModel) -> DataFrame:
 
 
 def _prepared_schema() -> T.StructType:
-    from spokewise.schemas import FEATURE_SCHEMA
-    fields = {f.name: f for f in FEATURE_SCHEMA.fields}
     out = [T.StructField(LABEL, T.DoubleType())]
     for p in PREDICTORS:
         out.append(T.StructField(p, T.StringType() if p in CATEGORICAL_PREDICTORS else T.DoubleType()))
-    del fields
     return T.StructType(out)
 
 
@@ -363,18 +362,19 @@ def train_and_evaluate(spark: SparkSession, root: str, model_name: str = "durati
     trials, the reports and the importance table under a fresh report folder.
     """
     out_dir = scratch_path(spark, "model-reports")
-    f = features.features_from_root(spark, root).persist()
+    f = stored(features.features_from_root(spark, root), "features")
     train, test = split_by_time(f)
     train.createOrReplaceTempView("train_rows")
     test.createOrReplaceTempView("test_rows")
     model_input(train).createOrReplaceTempView("train_input")
     model_input(test).createOrReplaceTempView("test_input")
     correlations(f).write.mode("overwrite").parquet(f"{out_dir}/feature_correlations")
-    sample = tuning_sample(train).persist()
+    sample = stored(tuning_sample(train), "tuning-sample")
     sample.createOrReplaceTempView("tuning_sample")
     sample_strata(sample).write.mode("overwrite").parquet(f"{out_dir}/sample_distribution")
-    trials = tune(sample).persist()
+    trials = stored(tune(sample), "trials")
     trials.write.mode("overwrite").parquet(f"{out_dir}/tuning_trials")
+    trials.orderBy("mae", "trial_id").limit(BEST_TRIALS).write.mode("overwrite").parquet(f"{out_dir}/best_trials")
     best = trials.where("is_optimal").first()
     params = {"learn_rate": best["learn_rate"], "max_tree_depth": best["max_tree_depth"],
               "max_rounds": FINAL_PARAMS["max_rounds"]}
@@ -383,7 +383,8 @@ def train_and_evaluate(spark: SparkSession, root: str, model_name: str = "durati
     model.write().overwrite().save(path)
     scored = predict(PipelineModel.load(path), test).select(
         F.lit(model_name).alias("model_name"), "ride_id", F.col(LABEL).alias("y"),
-        F.col("predicted_log_duration").alias("p")).persist()
+        F.col("predicted_log_duration").alias("p"))
+    scored = stored(scored, "hold-out-scores")
     duration_report(scored).write.mode("overwrite").parquet(f"{out_dir}/duration_metrics")
     error_by_bucket(scored).write.mode("overwrite").parquet(f"{out_dir}/error_by_duration")
     sample_predictions(scored).write.mode("overwrite").parquet(f"{out_dir}/prediction_sample")

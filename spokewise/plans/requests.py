@@ -137,6 +137,7 @@ def request_features(requests: DataFrame, stations: DataFrame, weather: DataFram
             .select(F.col("date").alias("_d")).distinct().withColumn("is_holiday", F.lit(True)))
     r = requests.join(res, "request_id", "inner").join(wx, "request_id", "left")
     reason = (F.when(F.col("status") != "ok", F.col("status"))
+              .when(F.col("selected_time").isNull(), F.lit("missing_time"))
               .when(F.col("weather_time").isNull(), F.lit("no_weather")))
     r = r.withColumn("reason", reason)
     rejected = r.where(F.col("reason").isNotNull()).select("request_id", "reason")

@@ -26,7 +26,7 @@ def snapshot_entries(feed: DataFrame) -> DataFrame:
     # One row per snapshot: a feed holds a few snapshots a month, so a single
     # ordered window over them is small.
     seq = snaps.withColumn("seq", F.row_number().over(Window.orderBy("last_updated", "snapshot_id")))
-    return per.join(F.broadcast(seq.select("snapshot_id", "seq")), "snapshot_id"), seq
+    return per.join(seq.select("snapshot_id", "seq"), "snapshot_id"), seq
 
 
 def station_feed_changes(spark: SparkSession, root: str) -> DataFrame:

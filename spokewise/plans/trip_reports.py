@@ -247,7 +247,7 @@ def idle_stations(spark: SparkSession, root: str, since: dt.date = dt.date(2026,
     """Stations of the current feed with no ride starting or ending there recently."""
     feed = read_raw(spark, root, "station_feed")
     e = named_entries(feed)
-    latest = e.agg(F.max("last_updated").alias("last_updated"))
+    latest = feed.agg(F.max("last_updated").alias("last_updated"))
     cur = e.join(F.broadcast(latest), "last_updated", "left_semi")
     cur = latest_per_key(cur, ["short_name"], ["snapshot_id", "pos"], ["name"])
     t = _trips(spark, root)

@@ -22,9 +22,16 @@ from spokewise.sources.weather_docs import MEASURES, weather_readings
 
 
 def raw_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files of raw table `name` under `root`, oldest first."""
-    return (spark.readStream.schema(RAW_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", files_per_batch).parquet(root))
+    """Stream the Parquet files of raw table `name` under `root`, oldest first.
+
+    They are the part files in a folder `name.parquet`, or else files in `root`
+    whose names begin with `name`.
+    """
+    files = spark.readStream.schema(RAW_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    folder = f"{root.rstrip('/')}/{name}.parquet"
+    if tables.is_folder(spark, folder):
+        return files.parquet(folder)
+    return files.option("pathGlobFilter", f"{name}*.parquet").parquet(root)
 
 
 def _run(stream: DataFrame, apply, checkpoint: str) -> None:
