@@ -16,12 +16,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from spokewise.llm.texts import WORD_BYTES, Spans, Texts, byte_class, mix, read_table
 from spokewise.session import scratch_path
 
-#: Passages with fewer words repeat by chance, so they are never removed.
-LEAST_WORDS = 7
+#: Passages with fewer words often repeat by chance, so they are never removed. With 7 words instead of 13, twice as
+#: many documents lose text, but hardly a tenth more text goes.
+LEAST_WORDS = 13
 SENTENCE_ENDS = (ord("\n"), ord("."), ord("!"), ord("?"))
 NOT_END = ~byte_class(*((c, c) for c in SENTENCE_ENDS))
 #: Full stops, exclamation and question marks of East Asian scripts.
@@ -114,7 +116,7 @@ def text_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
 
 
 def repeated_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Units that occur earlier in the corpus: `doc_id`, `start`, `end`, and `kept_doc_id` with the occurrence that stays.
+    """Units that occur earlier in the corpus: `doc_id`, `start`, `end`, `digest`, and `kept_doc_id` with the occurrence that stays.
 
     The earliest occurrence is the one with the smallest document id, then the
     smallest place. Repeats within one document count too, unless they overlap
@@ -124,37 +126,55 @@ def repeated_units(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     home = scratch_path(spark, "repeats")
     text_units(docs, least_words).write.parquet(f"{home}/units")
     units = spark.read.parquet(f"{home}/units")
-    kept = (units.groupBy("digest", "check").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "end")).alias("kept"))
-            .filter("n > 1").select("digest", "check", "kept"))
-    return (units.join(kept, ["digest", "check"]).filter(~(F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("start") < F.col("kept.end"))))
-            .select("doc_id", "start", "end", F.col("kept.doc_id").alias("kept_doc_id")))
+    # Digests found twice are stored before they meet the units, and so are the few units left then. Each join
+    # stands in a stage of its own, where Spark can split a unit that is very common.
+    (units.groupBy("digest", "check").agg(F.count("*").alias("n")).filter("n > 1").select("digest", "check").write.parquet(f"{home}/digests"))
+    units.join(spark.read.parquet(f"{home}/digests"), ["digest", "check"], "left_semi").write.parquet(f"{home}/repeated")
+    repeated = spark.read.parquet(f"{home}/repeated")
+    repeated.groupBy("digest", "check").agg(F.min(F.struct("doc_id", "start", "end")).alias("kept")).write.parquet(f"{home}/kept")
+    return (repeated.join(spark.read.parquet(f"{home}/kept"), ["digest", "check"])
+            .filter(~(F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) & (F.col("start") < F.col("kept.end"))))
+            .select("doc_id", "start", "end", "digest", F.col("kept.doc_id").alias("kept_doc_id")))
 
 
 def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Documents that lose text: `doc_id`, the `text` left, and `removed`, the byte spans taken from the original.
 
     Each span names the document that keeps the unit. Documents without repeats
-    aren't returned.
+    aren't returned. Rows that share an id count as one document: what one of them
+    keeps, none of them needs to keep again, and each loses only units that stand
+    in its own text. Null ids count as one such document.
     """
-    spans = (repeated_units(docs, least_words).groupBy("doc_id")
-             .agg(F.array_sort(F.collect_list(F.struct("start", "end", "kept_doc_id"))).alias("removed")))
+    spans = (repeated_units(docs, least_words).groupBy(F.col("doc_id").alias("id"))
+             .agg(F.array_sort(F.collect_set(F.struct("start", "end", "kept_doc_id", "digest"))).alias("removed")))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
+    def disjoint(found: list[dict], own: set[tuple]) -> list[dict]:
+        """The spans that are units of the text itself, without what an earlier one covers."""
+        out, reached = [], 0
+        for span in found:
+            if span["end"] > reached and (span["start"], span["end"], span.pop("digest")) in own:
+                out.append(span | {"start": max(span["start"], reached)})
+                reached = span["end"]
+        return out
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, spans = [], []
-            for text, found in zip(batch.column(1).cast(pa.large_binary()).to_pylist(), batch.column(2).to_pylist()):
-                removed, reached = [], 0
-                for span in found:
-                    if span["end"] > reached:
-                        removed.append(span | {"start": max(span["start"], reached)})
-                        reached = span["end"]
-                spans.append(removed)
-                ends = [0, *(s["end"] for s in removed)]
-                texts.append(b"".join(text[a:b] for a, b in zip(ends, [*(s["start"] for s in removed), len(text)])).decode())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts), pa.array(spans, batch.column(2).type)], ["doc_id", "text", "removed"])
-
-    return (docs.select("doc_id", "text").join(spans, "doc_id")
+            for first, texts in Texts.of(batch.column(1)).slices():
+                units = units_of(texts, least_words)
+                edges = np.searchsorted(units["row"], np.arange(len(texts) + 1))
+                places = list(zip(units["start"].tolist(), units["end"].tolist(), units["digest"].tolist()))
+                removed = [disjoint(found, set(places[a:b])) for found, a, b in zip(batch.column(2).slice(first, len(texts)).to_pylist(), edges, edges[1:])]
+                left = []
+                for row, spans in enumerate(removed):
+                    text, ends = texts.bytes_of(row), [0, *(s["end"] for s in spans)]
+                    left.append(b"".join(text[a:b] for a, b in zip(ends, [*(s["start"] for s in spans), len(text)])).decode())
+                out = pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), pa.array(left, pa.string()), pa.array(removed, spans_type)], ["doc_id", "text", "removed"])
+                yield out.filter(pa.array([bool(spans) for spans in removed]))
+
+    id_type = to_arrow_type(docs.schema["doc_id"].dataType)
+    spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kept_doc_id", id_type)]))
+    return (docs.select("doc_id", "text").join(spans, F.col("doc_id").eqNullSafe(F.col("id"))).select("doc_id", "text", "removed")
             .mapInArrow(cut, f"doc_id {kind}, text string, removed array<struct<start:bigint,end:bigint,kept_doc_id:{kind}>>"))
 
 
