@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from spokewise.session import stored
 
@@ -225,6 +226,6 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([key], kind), pa.array([digest.hexdigest()])], ["conv_id", "sha256"])
 
     name = turns.schema["conv_id"].dataType.simpleString()
-    kind = pa.string() if name == "string" else pa.int64() if name == "bigint" else pa.int32()
+    kind = to_arrow_type(turns.schema["conv_id"].dataType)
     return (turns.repartition("conv_id").sortWithinPartitions("conv_id", "place", "step").select("conv_id", "role", "text")
             .mapInArrow(run, f"conv_id {name}, sha256 string"))

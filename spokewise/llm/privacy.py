@@ -30,8 +30,10 @@ AT_MOST_255 = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 
 #: Code points on each side of an identifier in which words count as near it, and the shortest such word.
 REACH, LEAST_LETTERS = 80, 3
-#: Surroundings of their own in which a word must stand near an identifier, and their least share of all of these places.
-LEAST_PLACES, LEAST_OWN = 3, 0.5
+#: Surroundings of their own in which a word must stand near an identifier, and the share of words that makes them so.
+LEAST_PLACES, OWN_WORDS = 3, 0.25
+#: A word of an identifier's surroundings is their own if at most this share of all of them, or none other, has it.
+OWN_SHARE = 0.1
 #: Bits of an identifier that a word may leave open to be generalised, and to be removed.
 GENERALISE_BITS, REMOVE_BITS = 1.0, 0.2
 
@@ -86,18 +88,21 @@ def identifiers_nearby(found: DataFrame) -> DataFrame:
 def revealing_words(found: DataFrame) -> DataFrame:
     """`word` and the least `bits` that it leaves open of any identifier, where these are at most `GENERALISE_BITS`.
 
-    A word must stand near the identifier in surroundings that differ. They are
-    told apart by their other word of least hash, which most copies of a text share,
-    so that a text copied very often doesn't count as evidence.
+    A word must stand near the identifier in several surroundings that differ from
+    most others in a good part of their words. So texts that were copied, however
+    often and with whatever small changes, count as little as one.
     """
-    least = F.slice(F.array_sort(F.transform("words", lambda w: F.xxhash64(w))), 1, 2)
-    near = identifiers_nearby(found).select("row", "identifier", least.alias("least"), F.explode("words").alias("word"))
-    own = F.array_min(F.filter("least", lambda h: h != F.xxhash64("word")))
-    pairs = (near.select("row", "identifier", "word", own.alias("place")).groupBy("identifier", "word", "place").agg(F.count_distinct("row").alias("docs"))
-             .groupBy("identifier", "word").agg(F.sum("docs").alias("docs"), F.count("place").alias("places"))
-             .filter((F.col("places") >= LEAST_PLACES) & (F.col("places") >= LEAST_OWN * F.col("docs"))))
+    near = stored(identifiers_nearby(found).select("identifier", "row", F.explode("words").alias("word")).distinct(), "near-identifiers")
+    often = near.select("identifier", "row").distinct().groupBy("identifier").agg(F.count("*").alias("sightings")).filter(F.col("sightings") >= LEAST_PLACES)
+    near = near.join(stored(often, "identifiers"), "identifier")
+    shared = near.groupBy("identifier", "word").agg(F.count("*").alias("docs"))
+    is_own = F.col("docs") <= F.greatest(F.lit(1), OWN_SHARE * F.col("sightings"))
+    places = (near.join(shared, ["identifier", "word"]).groupBy("identifier", "row").agg(F.avg(is_own.cast("int")).alias("own"))
+              .filter(F.col("own") >= OWN_WORDS).select("identifier", "row"))
+    pairs = (near.join(places, ["identifier", "row"], "left_semi").groupBy("identifier", "word").agg(F.count("*").alias("places"))
+             .filter(F.col("places") >= LEAST_PLACES).join(shared, ["identifier", "word"]))
     corpus = found.select(F.explode(words_in(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("all_docs"))
-    return (stored(pairs, "near_identifiers").join(corpus, "word").groupBy("word").agg(F.min(F.greatest(F.lit(0.0), F.log2(F.col("all_docs") / F.col("docs")))).alias("bits"))
+    return (stored(pairs, "telling-words").join(corpus, "word").groupBy("word").agg(F.min(F.greatest(F.lit(0.0), F.log2(F.col("all_docs") / F.col("docs")))).alias("bits"))
             .filter(F.col("bits") <= GENERALISE_BITS))
 
 
@@ -114,7 +119,7 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
     that share id and text get the same spans.
     """
     found = with_identifiers(docs)
-    words = stored(revealing_words(found), "revealing_words")
+    words = stored(revealing_words(found), "revealing-words")
     held = (found.select("row", F.explode(words_in(F.col("text"))).alias("word")).join(words, "word")
             .groupBy("row").agg(F.collect_set("word").alias("words"), F.collect_set(F.when(F.col("bits") <= REMOVE_BITS, F.col("word"))).alias("removed")))
     held = held.withColumnRenamed("row", "held_row")
