@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spokewise.llm import contamination, pieces, secrets, simhash, texts, toxicity
 from spokewise.llm.token_counts import read_model
-from spokewise.session import scratch_path
+from spokewise.session import scratch_path, stored
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -21,10 +21,25 @@ def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return toxicity.drop_toxic(docs, toxicity.train_toxicity(docs, texts.read_table(spark, root, "labels")))
 
 
+def one_row_an_id(docs: DataFrame) -> DataFrame:
+    """`docs` with one row for each id, of several the one with the least text. Rows without an id are left out."""
+    ids = docs.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1").select("doc_id")
+    # Stored, so that Spark sees how few they are and leaves the other texts where they are.
+    ids = stored(ids, "repeated-ids")
+    row = F.struct(*(c for c in docs.columns if c != "doc_id"))
+    several = docs.join(ids, "doc_id", "left_semi").groupBy("doc_id").agg(F.min_by(row, F.coalesce("text", F.lit(""))).alias("row")).select("doc_id", "row.*")
+    return docs.filter("doc_id IS NOT NULL").join(ids, "doc_id", "left_anti").select(docs.columns).unionByName(several.select(docs.columns))
+
+
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    kept = simhash.near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near copies.
+
+    Rows that share an id are one document, of which one row stays. Rows without
+    an id can't be told apart, so all of them stay.
+    """
+    known = one_row_an_id(docs)
+    kept = simhash.near_duplicates(known).filter("doc_id = component_id").select("doc_id")
+    return known.join(kept, "doc_id", "left_semi").select(docs.columns).unionByName(docs.filter("doc_id IS NULL"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -33,9 +48,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace secrets in the texts by a mark and count the characters anew."""
+    """Replace secrets in the texts by a mark, and count the characters anew where the documents have their number."""
     clean = secrets.redact_secrets(docs, secrets.train_ratios(secrets.labelled_tokens(docs)))
-    return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
 
 def encoded(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
