@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.llm.texts import SLICE_BYTES, WORD_BYTES, Spans, Texts, keep_texts, read_table
-from spokewise.session import scratch_path
 
 WINDOW, STRIDE = 32, 16
 #: Words of a stretch compared with the items, and from one stretch to the next.
@@ -36,6 +35,8 @@ COPY_FROM, PARAPHRASE_FROM, ANSWER_FROM = 0.8, 0.6, 0.8
 SHORT_ITEM = 8
 #: Items searched for in one pass; the latent space has a dimension for each and some to spare.
 ITEMS_AT_ONCE, SPARE_RANK = 500, 32
+#: Words of the vocabulary whose part of a matrix is added up in one task.
+WORDS_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -104,16 +105,26 @@ def document_frequency(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     return out
 
 
+def added(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of all tasks' products for one block of words."""
+    total, squares = 0.0, 0.0
+    for batch in batches:
+        squares += sum(batch["squares"].to_pylist())
+        for product in batch["product"]:
+            total = total + np.frombuffer(product.as_buffer(), np.float32).astype(float)
+    yield pa.RecordBatch.from_pydict({"first": pa.array([key[0].as_py()], pa.int32()), "squares": [squares], "product": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+
+
 def latent_space(docs: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, items: np.ndarray, rank: int, rounds: int = 2) -> np.ndarray:
     """Orthonormal columns that span the main directions of the TF-IDF vectors of all passages in `docs` and of the items.
 
     Randomised SVD: random vectors are multiplied by the passages and back a few
-    times. Tasks hold only their part of the passages and return a matrix of
-    words by rank, whose sum the driver makes orthogonal. The items weigh as much
+    times. Tasks hold only their part of the passages and give a matrix of words by
+    rank. These are added up in blocks of words by other tasks, so that the driver
+    gets one matrix, which it makes orthogonal. The items weigh as much
     as all passages together, so that the space keeps what tells them apart.
     """
     basis = np.linalg.qr(np.random.default_rng(7).standard_normal((items.shape[1], min(rank, items.shape[1]))))[0].astype(np.float32)
-    home = scratch_path(docs.sparkSession, "latent")
     for step in range(rounds):
         def multiply(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
             weighted, out, squares = idf[:, None] * basis, np.zeros_like(basis), 0.0
@@ -128,13 +139,16 @@ def latent_space(docs: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, items
                     for one in np.split(inside, np.flatnonzero(np.diff(passage)) + 1):
                         out[one] += weighted[one].sum(axis=0)
             out *= idf[:, None]
-            yield pa.RecordBatch.from_pydict({"squares": [squares], "product": pa.array([out.tobytes()], pa.binary())})
+            if squares:
+                firsts = range(0, len(out), WORDS_AT_ONCE)
+                yield pa.RecordBatch.from_pydict({"first": pa.array(firsts, pa.int32()), "squares": [squares, *[0.0] * (len(firsts) - 1)],
+                                                  "product": pa.array([out[i:i + WORDS_AT_ONCE].tobytes() for i in firsts], pa.binary())})
 
+        products = docs.select("text").mapInArrow(multiply, "first int, squares double, product binary").groupBy("first").applyInArrow(added, "first int, squares double, product binary")
         total, squares = np.zeros_like(basis), 0.0
-        # A local iterator runs one task after another, so the tasks' sums are written first.
-        docs.select("text").mapInArrow(multiply, "squares double, product binary").write.parquet(f"{home}/{step}")
-        for row in docs.sparkSession.read.parquet(f"{home}/{step}").toLocalIterator():
-            total += np.frombuffer(row["product"], np.float32).reshape(basis.shape)
+        for row in products.collect():
+            part = np.frombuffer(row["product"], np.float32).reshape(-1, basis.shape[1])
+            total[row["first"]:row["first"] + len(part)] = part
             squares += row["squares"]
         weight = max(1.0, squares / max(1e-9, float((items ** 2).sum())))
         basis = np.linalg.qr(total + weight * (items.T @ (items @ basis)))[0].astype(np.float32)
@@ -285,17 +299,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of `docs` that hold no benchmark item, with all their columns."""
-    def clean(index: Index) -> DataFrame:
-        def keeps(texts: Texts) -> np.ndarray:
-            kept = np.ones(len(texts), bool)
-            kept[[row for row, _ in leaks_in(texts, index)]] = False
-            return kept
-
-        return keep_texts(docs, keeps)
-
-    for items in item_blocks(benchmark):
-        docs = clean(build_index(docs, items))
-    return docs
+    def keeps(index: Index, texts: Texts) -> np.ndarray:
+        clean = np.ones(len(texts), bool)
+        clean[[row for row, _ in leaks_in(texts, index)]] = False
+        return clean
+
+    kept = docs
+    # All indexes are built from the documents as they came, which are then read once for all of them.
+    for index in [build_index(docs, items) for items in item_blocks(benchmark)]:
+        kept = keep_texts(kept, partial(keeps, index))
+    return kept
 
 
 def document_leaks(spark: SparkSession, root: str) -> DataFrame:
