@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.functions.time import duration_seconds, hour_floor
+from spokewise.operators.windows import add_rain_history
 from spokewise.plans import ingest
 from spokewise.plans.requests import as_of_series
 from spokewise.schemas import FORECAST_MEASURES
@@ -63,3 +64,29 @@ def request_weather_forecast(spark: SparkSession, root: str) -> DataFrame:
     forecasts = read_raw(spark, root, "weather_forecasts")
     requests = read_raw(spark, root, "trip_requests").where("selected_time IS NOT NULL")
     return as_of_series(current_forecasts(requests, forecasts), forecast_hours(forecasts), "forecast_id")
+
+
+def fill_from_forecasts(weather: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Hourly weather without gaps: readings, and where one is missing, the latest forecast of that measure.
+
+    Each location has a row for every hour from its first reading to its last
+    hour in either table. `filled_values` counts the measures taken from a
+    forecast. The rain history is computed anew over these rows.
+    """
+    newest = forecast_hours(forecasts).groupBy("location", "datetime").agg(*[
+        F.max(F.when(F.col(m).isNotNull(), F.struct("issued_at", "forecast_id", F.col(m).alias("value")))).alias(f"forecast_{m}") for m in ERRORS])
+    newest = stored(newest, "newest-forecasts")
+    read = weather.select("location", "datetime", *ERRORS)
+    first = read.groupBy("location").agg(F.min("datetime").alias("first"), F.max("datetime").alias("last_read"))
+    last = newest.groupBy("location").agg(F.max("datetime").alias("last_forecast"))
+    every_hour = F.explode(F.sequence("first", F.greatest("last_read", "last_forecast"), F.expr("INTERVAL 1 HOUR")))
+    hours = first.join(last, "location", "left").select("location", every_hour.alias("datetime"))
+    both = hours.join(read, ["location", "datetime"], "left").join(newest, ["location", "datetime"], "left")
+    filled = sum((F.col(m).isNull() & F.col(f"forecast_{m}").isNotNull()).cast("int") for m in ERRORS)
+    whole = both.select("datetime", "location", *[F.coalesce(m, f"forecast_{m}.value").alias(m) for m in ERRORS], filled.alias("filled_values"))
+    return add_rain_history(whole)
+
+
+def complete_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly weather of each location with gaps filled from forecasts."""
+    return fill_from_forecasts(ingest.weather(spark, root), read_raw(spark, root, "weather_forecasts"))
