@@ -67,7 +67,11 @@ def _end(stations_cells: DataFrame, side: str) -> DataFrame:
 
 def with_stations(trips: DataFrame, stations_cells: DataFrame) -> DataFrame:
     """Inner-join both ends to stations by exact short_name; add distances and pairs."""
-    stations_cells = stored(stations_cells, "station-cells")
+    return join_stations(trips, stored(stations_cells, "station-cells"))
+
+
+def join_stations(trips: DataFrame, stations_cells: DataFrame) -> DataFrame:
+    """`with_stations` for a station table that is stored already."""
     t = (trips.join(_end(stations_cells, "start"), "start_station_id", "inner")
          .join(_end(stations_cells, "end"), "end_station_id", "inner"))
     eu = geo.haversine_m("start_lat", "start_lon", "end_lat", "end_lon")
@@ -105,6 +109,26 @@ def average_hourly_weather(weather: DataFrame, rain_threshold: float = 0.1) -> D
 
 # --------------------------------------------------------------------- assembly
 
+def feature_sides(stations: DataFrame, weather: DataFrame, holidays: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What trips are joined to, stored: stations with their cells, the city's weather by hour, and the dates of holidays."""
+    city = average_hourly_weather(weather).where(F.col("temperature_2m").isNotNull())
+    city = city.select(
+        F.col("datetime").alias("start_hour"),
+        F.col("temperature_2m").alias("actual_temp"), "apparent_temp", "precipitation_mm",
+        "is_raining", "windspeed", "snowfall", "snow_depth", "precip_last_3h", "mins_since_rain")
+    days = holidays.select(F.col("date").alias("start_date")).distinct()
+    return stored(station_cells(stations), "station-cells"), stored(city, "city-weather"), stored(days, "holiday-dates")
+
+
+def join_sides(trips: DataFrame, stations_cells: DataFrame, city: DataFrame, days: DataFrame) -> DataFrame:
+    """The 32-column feature table of `trips` from the stored `feature_sides`."""
+    t = join_stations(time_features(trips), stations_cells)
+    t = t.join(city, "start_hour", "inner")
+    t = t.join(days.withColumn("is_holiday", F.lit(True)), "start_date", "left").withColumn(
+        "is_holiday", F.coalesce(F.col("is_holiday"), F.lit(False)))
+    return t.select(*FEATURE_COLUMNS)
+
+
 def assemble_features(trips: DataFrame, stations: DataFrame, weather: DataFrame,
                       holidays: DataFrame) -> DataFrame:
     """The 32-column feature table from the four cleaned inputs.
@@ -113,20 +137,7 @@ def assemble_features(trips: DataFrame, stations: DataFrame, weather: DataFrame,
     at their start hour; `is_holiday` marks start dates on the holiday table
     (either type) without adding or removing rows.
     """
-    city = average_hourly_weather(weather).where(F.col("temperature_2m").isNotNull())
-    city = stored(city.select(
-        F.col("datetime").alias("start_hour"),
-        F.col("temperature_2m").alias("actual_temp"), "apparent_temp", "precipitation_mm",
-        "is_raining", "windspeed", "snowfall", "snow_depth", "precip_last_3h", "mins_since_rain"),
-        "city-weather")
-    days = stored(holidays.select(F.col("date").alias("start_date")).distinct(), "holiday-dates").withColumn(
-        "is_holiday", F.lit(True))
-    t = time_features(trips)
-    t = with_stations(t, station_cells(stations))
-    t = t.join(city, "start_hour", "inner")
-    t = t.join(days, "start_date", "left").withColumn(
-        "is_holiday", F.coalesce(F.col("is_holiday"), F.lit(False)))
-    return t.select(*FEATURE_COLUMNS)
+    return join_sides(trips, *feature_sides(stations, weather, holidays))
 
 
 def features_from_root(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spokewise.functions.time import duration_seconds, hour_floor, hour_of, is_weekend, month_label
 from spokewise.operators.quantiles import exact_percentiles
 from spokewise.plans import features, ingest
-from spokewise.plans.trip_reports import SPAN_FIRST, SPAN_LAST, station_turnover
+from spokewise.plans.trip_reports import SPAN_FIRST, SPAN_LAST, station_capacities, station_turnover
 from spokewise.session import stored
 from spokewise.sources.tables import read_raw
 
@@ -44,6 +44,35 @@ def station_rebalancing_plan(spark: SparkSession, root: str) -> DataFrame:
     return rebalancing_plan(ingest.trips(spark, root))
 
 
+def stock_needs(trips: DataFrame) -> DataFrame:
+    """Bikes and free docks that each station needs at midnight to get through each day without a truck.
+
+    The first is how far arrivals minus departures since midnight fall below
+    zero, the second how far they rise above it. Rides at the same instant count
+    together. Balances are followed within each hour and then from hour to hour,
+    so that no task has to order a whole day of a busy station.
+    """
+    moves = trips.select(F.inline(F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), F.col("started_at").alias("at"), F.lit(-1).alias("bikes")),
+        F.struct(F.col("end_station_id").alias("station_id"), F.col("ended_at").alias("at"), F.lit(1).alias("bikes")))))
+    day, hour = ["station_id", "date"], ["station_id", "date", "hour"]
+    instants = moves.groupBy("station_id", "at").agg(F.sum("bikes").alias("bikes")).withColumns({"date": F.to_date("at"), "hour": hour_of("at")})
+    hours = (instants.withColumn("balance", F.sum("bikes").over(Window.partitionBy(*hour).orderBy("at")))
+             .groupBy(*hour).agg(F.sum("bikes").alias("net"), F.min("balance").alias("lowest"), F.max("balance").alias("highest")))
+    before = F.sum("net").over(Window.partitionBy(*day).orderBy("hour")) - F.col("net")
+    return hours.withColumn("before", before).groupBy(*day).agg(
+        F.greatest(F.lit(0), -F.min(F.col("before") + F.col("lowest"))).alias("bikes_needed"),
+        F.greatest(F.lit(0), F.max(F.col("before") + F.col("highest"))).alias("docks_needed"))
+
+
+def station_stock_needs(spark: SparkSession, root: str) -> DataFrame:
+    """The stock each station needs per day, and whether its docks suffice for both."""
+    capacities = stored(station_capacities(read_raw(spark, root, "station_feed")), "capacities").withColumnRenamed("short_name", "station_id")
+    return (stock_needs(ingest.trips(spark, root)).join(capacities, "station_id", "left")
+            .select("station_id", "date", "bikes_needed", "docks_needed", F.col("capacity").cast("long").alias("capacity"),
+                    (F.col("bikes_needed") + F.col("docks_needed") <= F.col("capacity")).alias("fits")))
+
+
 def trip_duration_by_cell_pair(spark: SparkSession, root: str) -> DataFrame:
     """Trips with their median and 90th-percentile minutes per ordered pair of cells at the middle resolution.
 

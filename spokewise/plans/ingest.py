@@ -116,8 +116,12 @@ def load_trips(spark: SparkSession, rows: DataFrame, table_path: str,
     """
     if archives is not None:
         rows = rows.where(F.col("archive").isin(list(archives)))
-    source = current_trips(rows, keep_source=True)
-    return tables.upsert(spark, table_path, TRIP_TABLE_SCHEMA, source, ["ride_id"],
+    return merge_trips(spark, current_trips(rows, keep_source=True), table_path)
+
+
+def merge_trips(spark: SparkSession, rides: DataFrame, table_path: str) -> list[str]:
+    """Upsert rides, one row each with its source, into the trip table; return the rewritten month labels."""
+    return tables.upsert(spark, table_path, TRIP_TABLE_SCHEMA, rides, ["ride_id"],
                          trip_version_order(), "month_label",
                          sort_by=["rideable_type", "member_casual"])
 

@@ -110,7 +110,7 @@ def sample_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the pipeline
 
-def _prepared(df: DataFrame) -> DataFrame:
+def prepared(df: DataFrame) -> DataFrame:
     """Booleans as 0/1 doubles; everything numeric as double."""
     return df.withColumns({p: F.col(p).cast("double") for p in NUMERIC_PREDICTORS})
 
@@ -172,7 +172,7 @@ def fit_model(train: DataFrame, learn_rate: float, max_depth: int, max_rounds: i
     chosen number of trees; with no row or feature subsampling the refit grows
     the same first trees.
     """
-    data = _prepared(model_input(train)).persist()
+    data = prepared(model_input(train)).persist()
     try:
         probe = min(FIRST_PROBE_ROUNDS, max_rounds)
         while True:
@@ -191,7 +191,7 @@ def fit_model(train: DataFrame, learn_rate: float, max_depth: int, max_rounds: i
 
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Input columns plus `predicted_log_duration`."""
-    out = model.transform(_prepared(df))
+    out = model.transform(prepared(df))
     keep = df.columns + ["predicted_log_duration"]
     return out.select(*keep)
 
@@ -247,9 +247,9 @@ def score_trips(spark: SparkSession, root: str, model_name: str = DEFAULT_MODEL)
     return out
 
 
-def _vector_slots(spark: SparkSession, model: PipelineModel) -> DataFrame:
+def vector_slots(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Map each slot of the assembled feature vector to its predictor."""
-    probe = spark.createDataFrame([], _prepared_schema())
+    probe = spark.createDataFrame([], predictor_schema())
     out = model.transform(probe)
     attrs = out.schema["features"].metadata["ml_attr"]["attrs"]
     rows = []
@@ -261,13 +261,22 @@ def _vector_slots(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return spark.createDataFrame(rows, "idx int, feature string")
 
 
-def _prepared_schema() -> T.StructType:
+def predictor_schema() -> T.StructType:
     out = [T.StructField(LABEL, T.DoubleType())]
     for p in PREDICTORS:
         out.append(T.StructField(p, T.StringType() if p in CATEGORICAL_PREDICTORS else T.DoubleType()))
     return T.StructType(out)
 
 
+def saved_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """All nodes of all trees of the model saved at `path`, as Spark stores them."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(f"{path}/stages")
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    gbt_dir = [s.getPath().toString() for s in fs.listStatus(jpath) if "GBTRegress" in s.getPath().getName()][0]
+    return spark.read.parquet(f"{gbt_dir}/data").select("treeID", "nodeData.*")
+
+
 def tree_importance(spark: SparkSession, path: str) -> DataFrame:
     """Per predictor: splits, mean gain and mean cover over all trees of a saved model.
 
@@ -276,14 +285,10 @@ def tree_importance(spark: SparkSession, path: str) -> DataFrame:
     on get zeros.
     """
     model = PipelineModel.load(path)
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(f"{path}/stages")
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    gbt_dir = [s.getPath().toString() for s in fs.listStatus(jpath) if "GBTRegress" in s.getPath().getName()][0]
-    nodes = spark.read.parquet(f"{gbt_dir}/data").select("treeID", "nodeData.*")
+    nodes = saved_nodes(spark, path)
     internal = nodes.where(F.col("leftChild") >= 0).select(
         F.col("split.featureIndex").alias("idx"), "gain", "rawCount")
-    slots = F.broadcast(_vector_slots(spark, model))
+    slots = F.broadcast(vector_slots(spark, model))
     per = internal.join(slots, "idx").groupBy("feature").agg(
         F.count("*").alias("importance_weight"), F.avg("gain").alias("importance_gain"),
         F.avg("rawCount").alias("importance_cover"))
@@ -330,8 +335,8 @@ def tune(sample: DataFrame, trials: int = TUNE_TRIALS, parallelism: int = TUNE_P
     spark = sample.sparkSession
     marked = sample.withColumn("_held", held_out_for_tuning(holdout)).persist()
     # A round of boosting runs several small jobs over the rows, so they lie in as few tasks as they need.
-    fit_rows = _prepared(model_input(marked.where(~F.col("_held")))).coalesce(1 + marked.count() // ROWS_PER_TASK).persist()
-    held = _prepared(model_input(marked.where(F.col("_held"))))
+    fit_rows = prepared(model_input(marked.where(~F.col("_held")))).coalesce(1 + marked.count() // ROWS_PER_TASK).persist()
+    held = prepared(model_input(marked.where(F.col("_held"))))
     settings = trial_settings(trials)
 
     def run(setting):

@@ -225,12 +225,16 @@ def _latest_entries(feed: DataFrame) -> DataFrame:
                           ["name", "lat", "lon", "capacity"])
 
 
+def station_capacities(feed: DataFrame) -> DataFrame:
+    """`short_name` and `capacity` of each station whose latest entry has docks."""
+    return _latest_entries(feed).where(F.col("capacity") > 0).select("short_name", "capacity")
+
+
 def station_turnover(spark: SparkSession, root: str, first: dt.date = SPAN_FIRST,
                      last: dt.date = SPAN_LAST) -> DataFrame:
     """Departures per dock per day for each station with a positive capacity."""
     days = (last - first).days + 1
-    feed = read_raw(spark, root, "station_feed")
-    cap = _latest_entries(feed).where(F.col("capacity") > 0).select("short_name", "capacity")
+    cap = station_capacities(read_raw(spark, root, "station_feed"))
     t = _trips(spark, root)
     dep = t.groupBy(F.col("start_station_id").alias("short_name")).agg(
         F.count("*").alias("departures"),
