@@ -1,8 +1,8 @@
 """Licence texts, notices and references in texts, by ordered signature rules.
 
-Sentences of the licences' own texts and notices have a rule each. Besides, each
+Sentences of the licences' own texts and notices, and their addresses, have a rule each. Besides, each
 licence has a hand-written pattern for its name; each form of reference (a tag, a
-grant, a title, a bare mention) wraps it, which gives some 400 rules more. A rule
+grant, a title, a place in a list) wraps it, which gives some 600 rules more. A rule
 runs only on texts that hold a keyword of its form and one of its licence. Where
 detections overlap, a stronger form wins over one that lies inside it.
 """
@@ -105,14 +105,42 @@ AMBIGUOUS = {"mit", "isc", "zlib", "apache", "apache-1.1", "apache-2", "artistic
 #: Forms of reference, strongest first: words of which a text must hold one, pattern around the name, confidence.
 FORMS = [
     ("spdx", r"spdx-license-identifier:\s*(?:{name})(?:-only|-or-later)?\b", 1.0),
-    ("under", r"\b(?:licensed|released|distributed|published|available|provided) under (?:the )?(?:terms of (?:the )?)?(?:{name})(?:,? (?:version |v)?\d(?:\.\d)?)?(?: licen[cs]e)?\b", 0.95),
+    ("under", r"\b(?:licensed|released|distributed|published|available|provided) under (?:the |an? )?(?:terms of (?:the |an? )?)?(?:{name})(?:,? (?:version |v)?\d(?:\.\d)?)?(?: licen[cs]e)?\b", 0.95),
     ("under", r"\bunder (?:the )?(?:{name}) licen[cs]e\b", 0.9),
     ("license licence", r"\b(?:{name}) licen[cs]e\b", 0.8),
     ("license licence", r"\blicen[cs]e\s*[:=]\s*[\"']?(?:{name})\b", 0.8),
     ("license licence", r"\b(?:{name})\b(?<=licen[cs]e\W{1,5}(?:version\W{1,3}|v\.?\s?)?\d(?:\.\d)?)", 0.8),
+    ("opensource spdx gnu", r"\b(?:opensource|spdx|gnu)\.org/licen[cs]es?/(?:old-licenses/)?(?:{name})\b", 0.9),
+    ("only later", r"\b(?:{name})-(?:only|or-later)\b", 0.9),
+    # A further licence of a list: the name must end the list or be followed by the next one.
+    ("spdx under", r"\b(?:{name})(?=\W*(?:licen[cs]es?\b|and\b|or\b|[,.;)\n]|$))"
+                   r"(?<=(?:license-identifier:|\blicen[cs]ed\s+under)(?:[^.;\n]|\.(?=\d)){1,120}(?:\band|\bor|,|/)\W{1,3}(?:the\s+)?(?:{name}))", 0.8),
 ]
 #: The form for names that mean nothing else.
-UNDER = ("under", r"\bunder (?:the )?(?:terms of (?:the )?)?(?:{name})\b", 0.8)
+UNDER = ("under", r"\bunder (?:the |an? )?(?:terms of (?:the |an? )?)?(?:{name})\b", 0.8)
+
+#: The form for Creative Commons names, which a version makes plain.
+CREATIVE = ("cc creative", r"\b(?:{name})[- ]\d\.\d\b", 0.8)
+
+#: Label, words that a text must hold both, and pattern of the address of a licence's text.
+ADDRESSES = [
+    ("apache-2", "apache licenses", r"apache\.org/licenses/license-2\.0"),
+    ("apache-1.1", "apache licenses", r"apache\.org/licenses/license-1\.1"),
+    ("mpl-2.0", "mozilla mpl", r"mozilla\.org/(?:en-us/)?mpl/2\.0"),
+    ("mpl-1.1", "mozilla mpl", r"mozilla\.org/(?:en-us/)?mpl/1\.1"),
+    ("gfdl", "gnu fdl", r"gnu\.org/(?:copyleft|licenses)/fdl"),
+    ("epl-1.0", "eclipse legal", r"eclipse\.org/legal/epl-v10"),
+    ("epl-2.0", "eclipse legal", r"eclipse\.org/legal/epl-(?:2\.0|v20)"),
+    ("bsl-1.0", "boost license", r"boost\.org/license_1_0"),
+    ("unlicense", "unlicense org", r"unlicense\.org"),
+    ("cc0", "creativecommons zero", r"creativecommons\.org/publicdomain/zero"),
+    ("cc-by", "creativecommons by", r"creativecommons\.org/licenses/by/"),
+    ("cc-by-sa", "creativecommons by", r"creativecommons\.org/licenses/by-sa/"),
+    ("cc-by-nd", "creativecommons by", r"creativecommons\.org/licenses/by-nd/"),
+    ("cc-by-nc", "creativecommons by", r"creativecommons\.org/licenses/by-nc/"),
+    ("cc-by-nc-sa", "creativecommons by", r"creativecommons\.org/licenses/by-nc-sa/"),
+    ("cc-by-nc-nd", "creativecommons by", r"creativecommons\.org/licenses/by-nc-nd/"),
+]
 
 #: Label, sentence of the licence's text or notice, and pattern of what must follow. Only the words of a sentence count.
 SENTENCES = [
@@ -183,9 +211,12 @@ def signature_rules() -> tuple[Rule, ...]:
         words = sentence.split()
         rarest = sorted(words, key=len)[-2:]
         rules.append(Rule(label, 0, (frozenset(rarest[:1]), frozenset(rarest[1:])), regex.compile(rf"\b{r'\W+'.join(words)}\b{rest}"), 1.0))
-    for rank, (keywords, form, confidence) in enumerate([*FORMS, UNDER], 1):
+    for label, words, address in ADDRESSES:
+        first, second = words.split()
+        rules.append(Rule(label, 0, (frozenset([first]), frozenset([second])), regex.compile(rf"\b{address}"), 0.9))
+    for rank, (keywords, form, confidence) in enumerate([*FORMS, UNDER, CREATIVE], 1):
         for label, words, name in LICENSES:
-            if form != UNDER[1] or label not in AMBIGUOUS:
+            if (form != UNDER[1] or label not in AMBIGUOUS) and (form != CREATIVE[1] or label.startswith("cc")):
                 pattern = form.replace("{name}", name).replace("{v}", VERSION).replace("{any}", UNVERSIONED)
                 pattern = pattern.replace("[- ]", f"(?:-|{GAP})").replace(" ", GAP)
                 rules.append(Rule(label, rank, (frozenset(keywords.split()), with_versions(words.split(), label)), regex.compile(pattern), confidence))
