@@ -77,7 +77,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     raise RuntimeError(f"ranks still change by {delta} after {done} steps")
 
 
-def label_propagation(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def label_propagation(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200, unroll: int = 5) -> DataFrame:
     """Deterministic weighted label propagation: (node, label).
 
     Edges are undirected (`a`, `b`, `w`; give each pair once or both ways).
@@ -88,30 +88,38 @@ def label_propagation(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200)
     weight is strictly larger than the weight behind its current label. Ends
     when no node wants to move; labels that haven't settled after `max_rounds`
     raise an error.
+
+    `unroll` rounds run between two writes. Rounds after the labels have
+    settled change nothing, so it has no effect on the result.
     """
     work = scratch_path(nodes.sparkSession, "label-propagation")
+    nodes = nodes.select("node").distinct()
+    # An edge of no weight from each node to itself brings the node's own label
+    # along, so that a round reads the labels once.
     both = (edges.select(F.col("a").alias("u"), F.col("b").alias("v"), "w")
             .unionByName(edges.select(F.col("b").alias("u"), F.col("a").alias("v"), "w"))
             .where(F.col("u") != F.col("v"))
+            .unionByName(nodes.select(F.col("node").alias("u"), F.col("node").alias("v"), F.lit(0.0).alias("w")))
             .groupBy("u", "v").agg(F.sum("w").alias("w")))
     both = _written(both, f"{work}/edges")
-    labels = _written(nodes.select("node").distinct().withColumn("label", F.col("node")), f"{work}/round-0")
-    for rnd in range(max_rounds):
-        cur = labels.select(F.col("node").alias("u"), F.col("label").alias("_cur"))
-        votes = (both.join(labels.select(F.col("node").alias("v"), "label"), "v")
-                 .groupBy("u", "label").agg(F.sum("w").alias("_s")))
-        mine = votes.join(cur, "u").where(F.col("label") == F.col("_cur")).select("u", F.col("_s").alias("_own"))
-        w = Window.partitionBy("u").orderBy(F.desc("_s"), "label")
-        best = (votes.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-                .join(mine, "u", "left")
-                .where(F.col("_s") > F.coalesce(F.col("_own"), F.lit(0.0)))
-                .select(F.col("u").alias("node"), F.col("label").alias("_new")))
+    labels = _written(nodes.withColumn("label", F.col("node")), f"{work}/round-0")
+
+    def one_round(labels: DataFrame, rnd: int) -> DataFrame:
+        own = F.col("_own")
+        votes = (both.join(labels.select(F.col("node").alias("v"), "label"), "v").repartition("u")
+                 .groupBy("u", "label").agg(F.sum("w").alias("_s"), F.max(F.col("u") == F.col("v")).alias("_own")))
+        best = votes.groupBy(F.col("u").alias("node")).agg(
+            F.min(F.struct((-F.col("_s")).alias("s"), "label")).alias("_best"),
+            F.max(F.when(own, F.col("_s"))).alias("_have"), F.max(F.when(own, F.col("label"))).alias("_cur"))
+        unsettled = -F.col("_best.s") > F.col("_have")
         moving = F.pmod(F.xxhash64("node", F.lit(rnd)), F.lit(2)) == 0
-        nxt = _written(labels.join(best, "node", "left")
-                       .select("node", F.when(moving & F.col("_new").isNotNull(), F.col("_new"))
-                               .otherwise(F.col("label")).alias("label"),
-                               F.col("_new").isNotNull().alias("_unsettled")), f"{work}/round-{rnd + 1}")
-        labels = nxt.select("node", "label")
-        if nxt.where("_unsettled").isEmpty():
+        return best.select("node", F.when(moving & unsettled, F.col("_best.label")).otherwise(F.col("_cur")).alias("label"),
+                           unsettled.alias("_unsettled"))
+
+    for start in range(0, max_rounds, unroll):
+        for rnd in range(start, min(start + unroll, max_rounds)):
+            labels = one_round(labels, rnd)
+        labels = _written(labels, f"{work}/round-{start + unroll}")
+        if labels.where("_unsettled").isEmpty():
             return labels.select("node", "label")
     raise RuntimeError(f"labels still move after {max_rounds} rounds")

@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from spokewise.operators.graph import label_propagation, pagerank
 from spokewise.plans import ingest
+from spokewise.session import stored
 
 
 def station_graph(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges): every station id used by a ride, and ride counts per ordered
-    pair of different stations (round trips ignored)."""
-    nodes = trips.select(F.explode(F.array("start_station_id", "end_station_id")).alias("node")).distinct()
-    edges = (trips.where(F.col("start_station_id") != F.col("end_station_id"))
-             .groupBy(F.col("start_station_id").alias("src"), F.col("end_station_id").alias("dst"))
-             .agg(F.count("*").cast("double").alias("w")))
-    return nodes, edges
+    pair of different stations (round trips ignored).
+
+    The rides are read once; both come from their stored counts per pair.
+    """
+    pairs = stored(trips.groupBy(F.col("start_station_id").alias("src"), F.col("end_station_id").alias("dst"))
+                   .agg(F.count("*").cast("double").alias("w")), "station-pairs")
+    nodes = pairs.select(F.explode(F.array("src", "dst")).alias("node")).where("node IS NOT NULL").distinct()
+    return nodes, pairs.where(F.col("src") != F.col("dst"))
 
 
 def station_flow_rank(spark: SparkSession, root: str) -> DataFrame:
