@@ -47,6 +47,24 @@ def test_rain_history_matches_brute_force(spark):
             assert g["mins_since_rain"] == (0.0 if last_rain is None else 60.0 * (i - last_rain))
 
 
+def test_rain_history_carries_over_blocks(spark):
+    """Series over several months, with months of one or two readings and one without rain."""
+    at = [dt.datetime(2025, 1, 31, 22), dt.datetime(2025, 1, 31, 23), dt.datetime(2025, 2, 1), dt.datetime(2025, 3, 31, 23),
+          dt.datetime(2025, 4, 1), dt.datetime(2025, 4, 1, 1), dt.datetime(2025, 4, 1, 2), dt.datetime(2025, 4, 1, 3), dt.datetime(2026, 1, 1)]
+    readings = {"a": [0.5, 0.1, 0.2, None, 0.0, 0.07, 0.0, 0.0, 0.3], None: [0.0, 0.05, 0.0, 0.0, None, 2.0, 0.0, 0.0, 0.0]}
+    rows = [(place, t, mm, f"{place}{t}") for place, series in readings.items() for t, mm in zip(at, series)]
+    table = spark.createDataFrame(rows, "location string, datetime timestamp_ntz, precipitation_mm double, note string")
+    out = add_rain_history(table)
+    assert out.columns == [*table.columns, "is_rainy", "precip_last_3h", "mins_since_rain"]
+    got = {(r["location"], r["datetime"]): (r["is_rainy"], r["precip_last_3h"], r["mins_since_rain"]) for r in out.collect()}
+    want = {}
+    for place, series in readings.items():
+        for i, mm in enumerate(series):
+            rained = [j for j in range(i + 1) if (series[j] or 0.0) > 0.1]
+            want[place, at[i]] = ((mm or 0.0) > 0.1, round(sum(x or 0.0 for x in series[max(0, i - 3):i]), 2), 60.0 * (i - rained[-1]) if rained else 0.0)
+    assert got == want
+
+
 def test_weather_as_of_matches_brute_force(spark):
     reqs = [("r1", "a", BASE + dt.timedelta(hours=9, minutes=40)),
             ("r2", "b", BASE + dt.timedelta(hours=7, minutes=5)),   # its own hour is the gap
