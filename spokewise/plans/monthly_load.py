@@ -74,7 +74,8 @@ def load_month_features(spark: SparkSession, home: str, months: Sequence[str]) -
     feats = features.assemble_features(trips.where(F.col("month_label").isin(whole)), stations, weather, holidays)
     feats = stored(feats.withColumn("month_label", month_label("started_at")).select(*FEATURE_TABLE_SCHEMA.fieldNames()), "features")
     tables.ensure_table(spark, f"{home}/features", FEATURE_TABLE_SCHEMA, ["month_label"])
-    tables.replace_partitions(feats, f"{home}/features", "month_label", months, sort_by=["started_at"])
+    tables.replace_partitions(feats, f"{home}/features", "month_label", months,
+                              cluster_by=["started_at", "start_station_id", "end_station_id"])
     export_features_csv(feats.drop("month_label"), f"{home}/feature_exports", months)
 
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spokewise.operators.layout import clustered
 from spokewise.operators.versions import latest_per_key
 from spokewise.session import checkpoint_root, stored
 
@@ -82,16 +83,19 @@ def _partition_path(path: str, column: str, value: str) -> str:
 
 
 def replace_partitions(df: DataFrame, path: str, column: str, values: Iterable[str],
-                       sort_by: Sequence[str] = ()) -> None:
+                       sort_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> None:
     """Make each partition `column=value` of `values` hold exactly the rows of `df` for it.
 
     Other partitions are left alone. `df` must only hold rows of `values`.
+    `cluster_by` names columns that readers filter on: the rows are then dealt
+    so that each file covers a small box of their values.
     """
     values = sorted(set(values))
     if not values:
         return
     spark = df.sparkSession
-    rows = df.where(F.col(column).isin(values)).sortWithinPartitions(column, *sort_by)
+    rows = df.where(F.col(column).isin(values))
+    rows = clustered(rows, cluster_by, [column]) if cluster_by else rows.sortWithinPartitions(column, *sort_by)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
     # Partitions with no rows left: overwrite each with an empty file of the schema.
