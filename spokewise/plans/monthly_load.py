@@ -75,7 +75,7 @@ def load_month_features(spark: SparkSession, home: str, months: Sequence[str]) -
     feats = stored(feats.withColumn("month_label", month_label("started_at")).select(*FEATURE_TABLE_SCHEMA.fieldNames()), "features")
     tables.ensure_table(spark, f"{home}/features", FEATURE_TABLE_SCHEMA, ["month_label"])
     tables.replace_partitions(feats, f"{home}/features", "month_label", months,
-                              cluster_by=["started_at", "start_station_id", "end_station_id"])
+                              cluster_by=["started_at", "origin_h3_r8", "dest_h3_r8"])
     export_features_csv(feats.drop("month_label"), f"{home}/feature_exports", months)
 
 
