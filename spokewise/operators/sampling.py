@@ -14,12 +14,14 @@ HASH_PREFIX_DIGITS = 3
 
 
 def stratified_sample(df: DataFrame, strata: Sequence[str], id_col: str,
-                      fraction: float = 0.1) -> DataFrame:
+                      fraction: float = 0.1, spare: int = 0, sizes: DataFrame | None = None) -> DataFrame:
     """Keep exactly ceil(fraction * n) rows of each stratum of n rows.
 
     The kept rows are those whose lower-case hexadecimal MD5 of `id_col` is
     smallest, ties broken by the id, so sizes and membership never depend on
-    partitioning and no stratum is left empty.
+    partitioning and no stratum is left empty. `spare` more rows are kept of
+    each stratum, as far as it has them. Where `df` holds only the smallest
+    hashes of its strata, `sizes` (the strata and `n`) tells their full sizes.
 
     A stratum may be huge (one can hold a third of all rows), so rows are never
     ranked stratum-wide. Rows are binned by the first hex digits of their hash;
@@ -35,8 +37,11 @@ def stratified_sample(df: DataFrame, strata: Sequence[str], id_col: str,
     w_s = Window.partitionBy(*strata)
     w_cum = w_s.orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
     frac = F.lit(str(fraction)).cast("decimal(12,9)")
-    plan = (counts.withColumn("_n", F.sum("_c").over(w_s))
-            .withColumn("_k", F.ceil(F.col("_n").cast("decimal(20,0)") * frac).cast("bigint"))
+    if sizes is None:
+        counts = counts.withColumn("_n", F.sum("_c").over(w_s))
+    else:
+        counts = counts.join(sizes.select(*strata, F.col("n").alias("_n")), strata)
+    plan = (counts.withColumn("_k", F.ceil(F.col("_n").cast("decimal(20,0)") * frac).cast("bigint") + spare)
             .withColumn("_cum", F.sum("_c").over(w_cum))
             .withColumn("_before", F.col("_cum") - F.col("_c"))
             .where(F.col("_before") < F.col("_k"))
