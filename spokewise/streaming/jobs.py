@@ -21,13 +21,18 @@ from spokewise.session import scratch_path
 from spokewise.sources.weather_docs import MEASURES, weather_readings
 
 
-def raw_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def raw_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = 1) -> DataFrame:
     """Stream the Parquet files of raw table `name` under `root`, oldest first.
 
     They are the part files in a folder `name.parquet`, or else files in `root`
-    whose names begin with `name`.
+    whose names begin with `name`. Without `files_per_batch`, all files that
+    have arrived make one batch. Jobs that merge batches into a table read them
+    so: a merge rewrites every partition it touches, and one for each file
+    would rewrite the table as often as there are files.
     """
-    files = spark.readStream.schema(RAW_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    files = spark.readStream.schema(RAW_SCHEMAS[name])
+    if files_per_batch is not None:
+        files = files.option("maxFilesPerTrigger", files_per_batch)
     folder = f"{root.rstrip('/')}/{name}.parquet"
     if tables.is_folder(spark, folder):
         return files.parquet(folder)
@@ -101,7 +106,7 @@ def stream_hourly_departures(spark: SparkSession, root: str, home: str | None =
         counts = hourly_departures(t).checkpoint()
         tables.replace_partitions(counts, agg_path, "month_label", months, sort_by=["start_station_id"])
 
-    trip_stream_to_table(spark, raw_stream(spark, root, "trip_rows"), trips_path, f"{base}/checkpoint",
+    trip_stream_to_table(spark, raw_stream(spark, root, "trip_rows", files_per_batch=None), trips_path, f"{base}/checkpoint",
                          f"{base}/quarantine", on_months=refresh)
     return tables.read_table(spark, agg_path, DEPARTURES_SCHEMA).select(
         "start_station_id", "start_hour", "departures")
@@ -118,7 +123,7 @@ def stream_station_upsert(spark: SparkSession, root: str, home: str | None = Non
         ingest.station_quarantine(batch).write.mode("overwrite").parquet(f"{base}/quarantine/batch={epoch}")
         ingest.load_stations(spark, batch, path)
 
-    _run(raw_stream(spark, root, "station_feed"), apply, f"{base}/checkpoint")
+    _run(raw_stream(spark, root, "station_feed", files_per_batch=None), apply, f"{base}/checkpoint")
     return tables.read_table(spark, path, ingest.STATION_STORE_SCHEMA).select("short_name", "name", "lat", "lon")
 
 
@@ -151,5 +156,5 @@ def stream_weather_ingest(spark: SparkSession, root: str, home: str | None = Non
         table = add_rain_history(cur).select(*WEATHER_TABLE_SCHEMA.fieldNames()).checkpoint()
         tables.replace_partitions(table, table_path, "location", locs, sort_by=["datetime"])
 
-    _run(raw_stream(spark, root, "weather_docs"), apply, f"{base}/checkpoint")
+    _run(raw_stream(spark, root, "weather_docs", files_per_batch=None), apply, f"{base}/checkpoint")
     return tables.read_table(spark, table_path, WEATHER_TABLE_SCHEMA).select(*WEATHER_TABLE_SCHEMA.fieldNames())
