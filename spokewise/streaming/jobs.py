@@ -75,7 +75,7 @@ def trip_stream_to_table(spark: SparkSession, stream: DataFrame, table_path: str
 def stream_trip_ingest(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Stream the archive rows into a fresh trip table and return its rows."""
     base = home or scratch_path(spark, "stream-trips")
-    trip_stream_to_table(spark, raw_stream(spark, root, "trip_rows"), f"{base}/table",
+    trip_stream_to_table(spark, raw_stream(spark, root, "trip_rows", files_per_batch=None), f"{base}/table",
                          f"{base}/checkpoint", f"{base}/quarantine")
     return tables.read_table(spark, f"{base}/table", TRIP_TABLE_SCHEMA).select(*TRIP_COLUMNS, "month_label")
 

@@ -42,7 +42,7 @@ def test_stream_goes_on_from_its_checkpoint(spark, data_dir, scratch_dir):
     assert _same(jobs.stream_trip_ingest(spark, root, home), ingest.ingest_trips(spark, os.path.join(data_dir, "odd")))
 
 
-@pytest.mark.parametrize("job", [jobs.stream_hourly_departures])
+@pytest.mark.parametrize("job", [jobs.stream_trip_ingest, jobs.stream_hourly_departures])
 def test_files_that_arrived_together_are_merged_once(spark, scratch_dir, monkeypatch, job):
     """The table is rewritten once for all files, not once for each; a ride that moved to another month counts there alone."""
     def ride(name, archive, day):
