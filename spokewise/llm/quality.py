@@ -122,9 +122,10 @@ def rule_order(docs: DataFrame, rules: Sequence[Rule] = QUALITY_RULES, sample_do
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, rule in enumerate(rules):
-                texts, began = Texts.of(batch.column(0)), time.perf_counter()
-                rejected = int(rule.rejects(texts).sum())
-                yield pa.RecordBatch.from_pydict({"rule": pa.array([i], pa.int32()), "seconds": [time.perf_counter() - began], "rejected": [rejected]})
+                for _, texts in Texts.of(batch.column(0)).slices():
+                    began = time.perf_counter()
+                    rejected = int(rule.rejects(texts).sum())
+                    yield pa.RecordBatch.from_pydict({"rule": pa.array([i], pa.int32()), "seconds": [time.perf_counter() - began], "rejected": [rejected]})
 
     rows = (sample.select("text").mapInArrow(measured, "rule int, seconds double, rejected long")
             .groupBy("rule").agg(F.sum("seconds").alias("seconds"), F.sum("rejected").alias("rejected")).collect())

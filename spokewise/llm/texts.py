@@ -57,10 +57,14 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Spans:
-    """Byte spans of one kind in `Texts`, in order; `first[r]` to `first[r + 1]` are those of text r."""
+    """Byte spans of one kind in `Texts`, in order; `first[r]` to `first[r + 1]` are those of text r.
+
+    They hold the bytes but not the `Texts`, which keep their words: two objects that
+    hold each other would stay in memory until the garbage collector comes by.
+    """
 
     def __init__(self, texts: Texts, starts: np.ndarray, ends: np.ndarray):
-        self.texts, self.starts, self.ends = texts, starts, ends
+        self.data, self.starts, self.ends = texts.data, starts, ends
         self.first = np.searchsorted(starts, texts.offsets)
 
     def __len__(self) -> int:
@@ -72,7 +76,7 @@ class Spans:
 
     @cached_property
     def rows(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.texts)), self.per_text)
+        return np.repeat(np.arange(len(self.first) - 1), self.per_text)
 
     @cached_property
     def hashes(self) -> np.ndarray:
@@ -82,7 +86,7 @@ class Spans:
         while i < len(self):
             begin = self.starts[i]
             j = max(i + 1, int(np.searchsorted(self.ends, begin + HASH_BLOCK, "right")))
-            data = self.texts.data[begin:self.ends[j - 1]]
+            data = self.data[begin:self.ends[j - 1]]
             n = max(HASH_BLOCK, 1 << len(data).bit_length()) if len(data) > HASH_BLOCK else HASH_BLOCK
             up, down = _powers(n)
             sums = np.zeros(len(data) + 1, np.uint64)
