@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from spokewise import tables
 from spokewise.functions.time import month_label
-from spokewise.plans import features
+from spokewise.plans import features, ingest
 from spokewise.schemas import FEATURE_SCHEMA
 from spokewise.session import scratch_path
 
@@ -33,20 +33,25 @@ BOM = "﻿"
 FILE_ROWS = 20_000_000
 
 
-def export_features_csv(feats: DataFrame, path: str, months: Sequence[str] | None = None) -> None:
+def export_features_csv(feats: DataFrame, path: str, months: Sequence[str] | None = None, rides: DataFrame | None = None) -> None:
     """Write `feats` as one headed CSV for each start month, in a folder `month_label=yyyy-MM`.
 
     Only the months in `feats`, and those of `months` (which lose their export
-    if they have no rows), are replaced; exports of other months stay.
+    if they have no rows), are replaced; exports of other months stay. The rows of
+    a month are counted first, to split a very large one. `rides` can name a table
+    that is cheaper to count: one with `started_at` that holds at least the rides of `feats`.
     """
     feats = feats.withColumn("month_label", month_label("started_at"))
-    files = {r["month_label"]: -(-r["n"] // FILE_ROWS) for r in feats.groupBy("month_label").agg(F.count("*").alias("n")).collect()}
+    counted = feats if rides is None else rides.select(month_label("started_at").alias("month_label"))
+    files = {r["month_label"]: -(-r["n"] // FILE_ROWS) for r in counted.groupBy("month_label").agg(F.count("*").alias("n")).collect()}
     split = F.lit(0)
     for month, n in files.items():
         if n > 1:
             split = F.when(F.col("month_label") == month, F.pmod(F.xxhash64("ride_id"), F.lit(n))).otherwise(split)
     (feats.repartition(F.col("month_label"), split).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**tables.EXACT_CSV).option("timestampNTZFormat", TIMESTAMP_FORMAT).partitionBy("month_label").csv(path))
+    if months and rides is not None:
+        files = {r["month_label"] for r in feats.select("month_label").distinct().collect()}
     for month in set(months or ()) - set(files):
         header = feats.sparkSession.createDataFrame([], FEATURE_SCHEMA)
         header.coalesce(1).write.mode("overwrite").options(**tables.EXACT_CSV).csv(f"{path.rstrip('/')}/month_label={month}")
@@ -126,5 +131,5 @@ def read_feature_exports(spark: SparkSession, path: str,
 def load_feature_exports(spark: SparkSession, root: str) -> DataFrame:
     """Export the feature table built from `root` as monthly CSV, then read it back typed."""
     path = scratch_path(spark, "feature-exports")
-    export_features_csv(features.build_features(spark, root), path)
+    export_features_csv(features.build_features(spark, root), path, rides=ingest.ride_starts(spark, root))
     return read_feature_exports(spark, path)

@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from spokewise.plans import ingest
 from spokewise.plans.feature_exports import export_features_csv, read_feature_exports
 from spokewise.plans.features import build_features
 from spokewise.schemas import FEATURE_SCHEMA
@@ -52,3 +53,17 @@ def test_file_missing_a_column_is_rejected(spark, scratch_dir):
     _write(f"{scratch_dir}/bad/x.csv", ",".join(cols) + "\n" + ",".join("1" for _ in cols) + "\n")
     with pytest.raises(ValueError, match="ride_id"):
         read_feature_exports(spark, f"{scratch_dir}/bad")
+
+
+def test_features_are_computed_once_for_their_export(spark, data_dir, scratch_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    feats = build_features(spark, root)
+    export_features_csv(feats.mapInArrow(count, feats.schema), scratch_dir, rides=ingest.ride_starts(spark, root))
+    assert computed.value == feats.count() == read_feature_exports(spark, scratch_dir).count()
