@@ -17,11 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokewise.llm.texts import Texts, read_table
+from spokewise.llm.texts import LOWER, Texts, byte_class, read_table
 from spokewise.session import stored
 
-#: What stands between terms: ASCII characters that aren't letters.
-BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Each byte as it stands in a term: A-Z in lower case, and a space for ASCII characters that aren't letters.
+TERM_BYTES = np.where(byte_class((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF)), LOWER, 0x20).astype(np.uint8)
 #: Documents of a language that a term must occur in to be kept.
 LEAST_DOCS = 3
 #: Shares are counted in billionths.
@@ -34,17 +34,25 @@ SHARD_ROWS, BLOCK_CELLS = 1 << 18, 1 << 20
 
 
 def _merged(counts: pa.Table) -> pa.Table:
-    return counts.group_by(["lang", "source", "term"]).aggregate([("n", "sum"), ("docs", "sum")]).rename_columns(["lang", "source", "term", "n", "docs"])
+    """One row for each `lang`, `source` and `term`, grouped by their numbers, which is several times faster than by strings."""
+    coded = {name: counts[name].combine_chunks().dictionary_encode() for name in ("lang", "source", "term")}
+    sums = pa.table({name: c.indices for name, c in coded.items()} | {name: counts[name] for name in ("n", "docs")})
+    sums = sums.group_by(list(coded)).aggregate([("n", "sum"), ("docs", "sum")])
+    return pa.table({name: c.dictionary.take(sums[name]) for name, c in coded.items()} | {"n": sums["n_sum"], "docs": sums["docs_sum"]})
 
 
 def counted(lang: pa.Array, source: pa.Array, text: pa.Array) -> pa.Table:
     """`n` occurrences and `docs` documents of each term by `lang` and `source`."""
-    terms = pc.split_pattern_regex(pc.ascii_lower(text), BETWEEN_TERMS)
+    texts = Texts.of(text)
+    spaced = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(np.ascontiguousarray(texts.offsets)), pa.py_buffer(TERM_BYTES[texts.data]))
+    terms = pc.ascii_split_whitespace(spaced)
     codes = pc.list_flatten(terms).dictionary_encode()
     each = pa.table({"row": pc.list_parent_indices(terms), "code": codes.indices}).group_by(["row", "code"]).aggregate([([], "count_all")])
-    found = pa.table({"lang": lang.take(each["row"]), "source": source.take(each["row"]), "term": codes.dictionary.take(each["code"]), "n": each["count_all"]})
-    found = found.filter(pc.not_equal(found["term"], ""))
-    return _merged(found.append_column("docs", pa.array(np.ones(len(found), np.int64))))
+    # Separators at either end of a text leave an empty string there.
+    each = each.filter(pc.not_equal(each["code"], codes.dictionary.index("").as_py())).combine_chunks()
+    row, code, n = (each[name].combine_chunks() for name in ("row", "code", "count_all"))
+    return _merged(pa.table({"lang": lang.dictionary_encode().take(row), "source": source.dictionary_encode().take(row),
+                             "term": pa.DictionaryArray.from_arrays(code, codes.dictionary), "n": n, "docs": np.ones(len(n), np.int64)}))
 
 
 def term_counts(docs: DataFrame) -> DataFrame:

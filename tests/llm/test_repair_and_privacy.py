@@ -10,6 +10,7 @@ import re
 import time
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from spokewise.llm import conversations, divergence, privacy, repeats, secrets
@@ -104,6 +105,19 @@ def test_source_divergence(spark):
     assert divergence.source_divergence(docs.limit(0)).count() == 0
 
 
+def test_terms_are_counted_by_source():
+    texts = ["", "Ab ab\x00AB\tÄb", " 12 ", "\n\v\x1cé\u00a0x it's x\u0085", "ab it", "ab"]
+    langs, sources = ["en", "en", "en", "de", "en", "en"], ["a", "a", "b", "a", "b", "a"]
+    want = Counter(), Counter()
+    for lang, source, text in zip(langs, sources, texts):
+        terms = Counter(re.findall("[^\x00-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text)))
+        want[0].update({(lang, source, t): n for t, n in terms.items()})
+        want[1].update((lang, source, t) for t in terms)
+    got = divergence.counted(*(pa.array(c, pa.large_string()) for c in (langs, sources, texts))).to_pylist()
+    assert len(got) == len(want[0])
+    assert {(r["lang"], r["source"], r["term"]): (r["n"], r["docs"]) for r in got} == {k: (n, want[1][k]) for k, n in want[0].items()}
+
+
 def cheapest(turns):
     """Cost, audit and lines of the cheapest repair, by a search over all edits."""
     heap, done = [(0, "", 0, "^", [])], set()
