@@ -72,10 +72,12 @@ def load_month_features(spark: SparkSession, home: str, months: Sequence[str]) -
     lacking = {r["month_label"] for r in gaps.select("month_label").distinct().collect()}
     whole = [m for m in months if m not in lacking]
     feats = features.assemble_features(trips.where(F.col("month_label").isin(whole)), stations, weather, holidays)
-    feats = stored(feats.withColumn("month_label", month_label("started_at")).select(*FEATURE_TABLE_SCHEMA.fieldNames()), "features")
+    feats = feats.withColumn("month_label", month_label("started_at")).select(*FEATURE_TABLE_SCHEMA.fieldNames())
     tables.ensure_table(spark, f"{home}/features", FEATURE_TABLE_SCHEMA, ["month_label"])
     tables.replace_partitions(feats, f"{home}/features", "month_label", months, sort_by=["started_at"])
-    export_features_csv(feats.drop("month_label"), f"{home}/feature_exports", months)
+    # Exported from the table, which spares a copy of all features.
+    built = table("features", FEATURE_TABLE_SCHEMA).where(F.col("month_label").isin(list(months)))
+    export_features_csv(built.drop("month_label"), f"{home}/feature_exports", months)
 
 
 def monthly_load(spark: SparkSession, root: str, home: str | None = None, first: str | None = None, last: str | None = None) -> DataFrame:
